@@ -234,15 +234,24 @@ def validated_files(landed: DataFrame) -> DataFrame:
                                     F.col("_bad.error")).alias("error")))
 
 
+def verdicts_of(files: DataFrame) -> DataFrame:
+    """The verdict columns of a ``validated_files`` frame."""
+    return files.select(F.col("file_key").alias("key"), "size", "valid", "line_no", "error")
+
+
 def file_verdicts(landed: DataFrame) -> DataFrame:
     """Accept or reject each landed file whole; empty or blank files pass."""
-    return validated_files(landed).select(F.col("file_key").alias("key"), "size", "valid", "line_no", "error")
+    return verdicts_of(validated_files(landed))
 
 
 def route_quarantine(landed: DataFrame) -> DataFrame:
     """Every non-blank line, routed 'accepted' (valid file) or 'quarantined'
     (every line of an invalid file, tagged with the file's error)."""
-    files = validated_files(landed)
+    return route_validated(validated_files(landed))
+
+
+def route_validated(files: DataFrame) -> DataFrame:
+    """Routing of the lines of a ``validated_files`` frame."""
     bad = ~F.col("valid")
     return files.select(
         F.col("file_key").alias("original_key"),

@@ -22,6 +22,7 @@ from clicklake.operators import profiles as p
 from clicklake.operators import segments as seg
 from clicklake.operators import validation as v
 from clicklake.plans import reports
+from clicklake.streaming import jobs as st
 from clicklake.session import use_utc, work_folder
 from clicklake.sources import events as ev
 from clicklake.sources import tables as t
@@ -382,3 +383,42 @@ def wide_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.typed_report(_events(spark, data_dir), work_folder(spark, "typed_report"), DEFAULT_REPORT_DATE)
 
+
+
+# ----------------------------------------------------------- streaming ----
+
+def stream_event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = work_folder(spark, "stream_event_type_counts")
+    events = st.table_stream(spark, data_dir, "web_events")
+    return st.stream_to_table(st.running_event_type_counts(events), f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_users_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = work_folder(spark, "stream_users_by_event_type")
+    events = st.table_stream(spark, data_dir, "web_events")
+    return st.stream_to_table(st.running_users_by_event_type(events), f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_hourly_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = work_folder(spark, "stream_hourly_page_views")
+    events = st.table_stream(spark, data_dir, "web_events")
+    return st.stream_hourly_page_views(events, f"{work}/out", f"{work}/checkpoint")
+
+
+def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = work_folder(spark, "ingest_stream")
+    files = st.table_stream(spark, data_dir, "landed_files")
+    st.ingest_stream(files, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return st.read_ingest_output(spark, f"{work}/out", "verdicts")
+
+
+def stream_clean_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    work = work_folder(spark, "stream_clean_to_lake")
+    files = st.table_stream(spark, data_dir, "landed_files")
+    st.await_all(st.stream_clean_to_lake(files, f"{work}/lake", f"{work}/quarantine", f"{work}/checkpoint"))
+    return st.read_lake_events(spark, f"{work}/lake")
