@@ -27,14 +27,12 @@ def upper_trim(c: Column | str) -> Column:
 
 # Every code point that counts as white space when a landed line is stripped:
 # the characters for which Python's str.isspace() holds, derived by rule.
-_WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
-_WS_CLASS = "[" + "".join("\\x{%x}" % ord(ch) for ch in _WHITESPACE) + "]"
-_STRIP_PATTERN = "^" + _WS_CLASS + "+|" + _WS_CLASS + "+$"
+WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
 
 
 def strip_whitespace(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space from a line."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def json_value_text(value_as_string: Column) -> Column:

@@ -49,8 +49,8 @@ def numbered_lines(body: Column) -> Column:
 
 def scan_raw_lines(landed: DataFrame) -> DataFrame:
     """One row per non-blank line: file_key, size, line_no, line."""
-    return landed.select("file_key", F.col("size_bytes").alias("size"),
-                         F.inline(numbered_lines(F.col("body"))))
+    return spread_files(landed).select("file_key", F.col("size_bytes").alias("size"),
+                                       F.inline(numbered_lines(F.col("body"))))
 
 
 # -------------------------------------------------------------- parsing ----
@@ -58,7 +58,10 @@ def scan_raw_lines(landed: DataFrame) -> DataFrame:
 def parsed_line(line: Column) -> Column:
     """``struct(line, ok, obj)``: ``ok`` is true when the line is exactly one
     strict JSON object, ``obj`` is its parsed variant (null otherwise)."""
-    digest = F.sha2(line, 256)
+    return _parsed_with_digest(line, F.sha2(line, 256))
+
+
+def _parsed_with_digest(line: Column, digest: Column) -> Column:
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')))
     ok = F.coalesce((F.try_variant_get(wrapped, "$[1]", "string") == digest)
                     & (F.substring(line, 1, 1) == F.lit("{")), F.lit(False))
@@ -212,19 +215,36 @@ def validate_events(landed: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- per-file tables ----
 
+def spread_files(landed: DataFrame) -> DataFrame:
+    """Spread landed files over the cluster's cores when the scan yields
+    fewer partitions than cores (a few large table files); validation is CPU
+    heavy per byte.  Inputs already split into enough partitions are left
+    as they are, so large inputs pay no extra shuffle."""
+    if landed.isStreaming:
+        return landed
+    cores = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= cores:
+        return landed
+    return landed.repartition(cores, "file_key")
+
+
 def validated_files(landed: DataFrame) -> DataFrame:
     """Per landed file: its non-blank lines with their errors, and the file
-    verdict (earliest failing line).  Computed inside each file's row."""
+    verdict (earliest failing line).  Computed inside each file's row, in
+    stages so every per-line value (hash, parse, rule outcomes) is computed
+    once: expressions inside array lambdas share no common subexpressions."""
     lines = numbered_lines(F.col("body"))
-    parsed = F.transform(lines, lambda x: F.struct(x["line_no"].alias("line_no"), parsed_line(x["line"]).alias("p")))
-    checked = F.transform(parsed, lambda x: F.struct(
-        x["line_no"].alias("line_no"), x["p"]["line"].alias("line"),
-        line_error(line_checks(x["p"])).alias("e")))
+    hashed = F.transform(lines, lambda x: F.struct(x["line_no"].alias("line_no"), x["line"].alias("line"),
+                                                   F.sha2(x["line"], 256).alias("h")))
+    parsed = F.transform(hashed, lambda x: F.struct(x["line_no"].alias("line_no"),
+                                                    _parsed_with_digest(x["line"], x["h"]).alias("p")))
+    checked = F.transform(parsed, lambda x: F.struct(x["line_no"].alias("line_no"), x["p"]["line"].alias("line"),
+                                                     line_checks(x["p"]).alias("c")))
     flat = F.transform(checked, lambda x: F.struct(
         x["line_no"].alias("line_no"), x["line"].alias("line"),
-        x["e"]["error_code"].alias("error_code"), x["e"]["error"].alias("error")))
+        line_error(x["c"])["error_code"].alias("error_code"), line_error(x["c"])["error"].alias("error")))
     first_bad = F.array_min(F.filter(F.col("_lines"), lambda x: x["error_code"].isNotNull()))
-    return (landed.select("file_key", "size_bytes", flat.alias("_lines"))
+    return (spread_files(landed).select("file_key", "size_bytes", flat.alias("_lines"))
             .select("file_key", F.col("size_bytes").alias("size"), "_lines", first_bad.alias("_bad"))
             .select("file_key", "size", F.col("_lines").alias("lines"),
                     F.col("_bad").isNull().alias("valid"),
@@ -277,9 +297,14 @@ def ingress_metrics(verdicts: DataFrame) -> DataFrame:
 def rejection_summary(landed: DataFrame) -> DataFrame:
     """Invalid files and their quarantined lines per file date and the
     error code of each file's earliest failing line."""
-    files = validated_files(landed).where(~F.col("valid"))
+    files = validated_files(landed)
+    bad = ~F.col("valid")
+    # Conditional aggregates rather than a filter: a filter on the verdict
+    # would be pushed below it and validate every file twice.
     return (files.groupBy(file_date("file_key").alias("file_date"), "error_code")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum(F.size("lines")).cast("bigint").alias("lines")))
+            .agg(F.count_if(bad).alias("files"),
+                 F.sum(F.when(bad, F.size("lines")).otherwise(0)).cast("bigint").alias("lines"))
+            .where(F.col("files") > 0))
 
 
 # ---------------------------------------------------------- notices ----
@@ -310,12 +335,17 @@ def notice_file_reconciliation(manifest: DataFrame, landed: DataFrame) -> DataFr
     return per_key.withColumn("status", status)
 
 
+def first_notices(manifest: DataFrame) -> DataFrame:
+    """Per notified key, the size from its earliest (notice_id, record_no)."""
+    return (manifest.groupBy("key")
+            .agg(F.min(F.struct("notice_id", "record_no", "size")).alias("_first"))
+            .select("key", F.col("_first.size").alias("size")))
+
+
 def landing_gate(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Verdicts of the landed files named by the manifest, each key checked
     once, with the size of its earliest notice record."""
-    first = (manifest.groupBy("key")
-             .agg(F.min(F.struct("notice_id", "record_no", "size")).alias("_first"))
-             .select("key", F.col("_first.size").alias("size")))
+    first = first_notices(manifest)
     notified = landed.join(first.select(F.col("key").alias("file_key")), "file_key", "left_semi")
     verdicts = file_verdicts(notified)
     return first.join(verdicts.drop("size"), "key", "inner").select("key", "size", "valid", "error")

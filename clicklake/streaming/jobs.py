@@ -118,17 +118,19 @@ def ingest_batch(files: DataFrame, out: str, batch_id: int) -> None:
     """Validate one micro-batch of landed files and write its verdicts,
     accepted lines, quarantined lines and counters under
     ``<out>/<dataset>/batch=<id>`` (overwritten if the batch is replayed)."""
-    checked = v.validated_files(files).persist()
-    try:
-        verdicts = v.verdicts_of(checked)
-        verdicts.write.mode("overwrite").parquet(f"{out}/verdicts/batch={batch_id}")
-        routed = v.route_validated(checked)
-        routed.where(F.col("route") == "accepted").write.mode("overwrite").parquet(f"{out}/accepted/batch={batch_id}")
-        routed.where(F.col("route") == "quarantined").write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}")
-        v.ingress_metrics(verdicts).write.mode("overwrite").parquet(f"{out}/counters/batch={batch_id}")
-    finally:
-        checked.unpersist()
+    spark = files.sparkSession
+    part = f"batch={batch_id}"
+    # Each file is validated once; every output is read from the written
+    # per-file table, which also survives a lost executor.
+    v.validated_files(files).write.mode("overwrite").parquet(f"{out}/checked_files/{part}")
+    checked = spark.read.parquet(f"{out}/checked_files/{part}")
+    verdicts = v.verdicts_of(checked)
+    verdicts.write.mode("overwrite").parquet(f"{out}/verdicts/{part}")
+    routed = v.route_validated(checked)
+    routed.where(F.col("route") == "accepted").write.mode("overwrite").parquet(f"{out}/accepted/{part}")
+    routed.where(F.col("route") == "quarantined").write.mode("overwrite").parquet(f"{out}/quarantine/{part}")
+    v.ingress_metrics(spark.read.parquet(f"{out}/verdicts/{part}")).write.mode("overwrite").parquet(
+        f"{out}/counters/{part}")
 
 
 def ingest_stream(files: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
