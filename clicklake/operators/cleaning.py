@@ -99,15 +99,20 @@ def normalize_text(df: DataFrame, lower: Iterable[str] = LOWER_TEXT_COLUMNS,
 
 
 def zscore(df: DataFrame, column: str = "time_on_page_seconds", out: str = "time_z",
-           fit_on: DataFrame | None = None, guard: bool = True) -> DataFrame:
-    """``(x - mean) / sample stddev`` with statistics over ``fit_on``.
+           fit_on: DataFrame | None = None, guard: bool = True, fit_where: Column | None = None) -> DataFrame:
+    """``(x - mean) / sample stddev`` with statistics over ``fit_on``
+    (default ``df``), restricted to rows where ``fit_where`` holds.
 
+    ``fit_where`` is applied inside the aggregate rather than as a filter, so
+    the statistics read exactly the frame being scaled and Spark can reuse
+    its shuffles (for example a deduplication) instead of repeating them.
     With ``guard`` a null mean becomes 0 and a null or zero deviation 1, so
     the result is always defined; without it the result is null when the
     deviation is null or 0."""
     fit = df if fit_on is None else fit_on
     x = F.col(column).cast("double")
-    stats = fit.select(F.struct(F.avg(x).alias("m"), F.stddev_samp(x).alias("s"))).scalar()
+    xf = x if fit_where is None else F.when(fit_where, x)
+    stats = fit.select(F.struct(F.avg(xf).alias("m"), F.stddev_samp(xf).alias("s"))).scalar()
     m, s = stats["m"], stats["s"]
     if guard:
         m = F.coalesce(m, F.lit(0.0))

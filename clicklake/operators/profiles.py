@@ -38,7 +38,7 @@ def clean_events(events: DataFrame) -> DataFrame:
     df = fill_categoricals(df, WIDE_DEFAULTS)
     df = fill_numeric_zero(df)
     df = zscore(df, "time_on_page_seconds", "time_z",
-                fit_on=select_event_type(df, "page_view"), guard=True)
+                fit_where=F.col("event_type") == "page_view", guard=True)
     return minmax_scale(df, "price", "price_norm", guard=True)
 
 
