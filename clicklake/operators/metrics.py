@@ -102,12 +102,61 @@ def product_gap_by_name(product_views: DataFrame, cart_events: DataFrame) -> Dat
             .orderBy(F.desc("gap"), F.asc("product_name")))
 
 
-def sequence_page_views(page_views: DataFrame) -> DataFrame:
-    """Number each session's page views from 1 by (timestamp, page_url)."""
-    w = Window.partitionBy("session_id").orderBy(F.asc_nulls_first("timestamp"),
-                                                 F.asc_nulls_first("page_url"))
-    return page_views.select("session_id", "user_id", "timestamp", "page_url", "page_type",
-                             F.row_number().over(w).alias("rn"))
+# Largest session (in rows) whose window runs in one task; longer sessions
+# are split into event-time buckets of about half this size.
+HOT_SESSION_ROWS = 1_000_000
+
+
+def session_buckets(rows: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+    """Add ``_hot`` and ``_bucket``: 0 for ordinary sessions; for a session with more than
+    ``hot_rows`` rows, the index of its event-time slice (null times first),
+    so windows over (session_id, _bucket) never hold a whole hot session.
+
+    Hot sessions are found with a partial aggregate; at most
+    rows / ``hot_rows`` of them exist, which bounds the broadcast table.
+    Slices follow time order, so rows tied on time share a slice."""
+    target = max(1, hot_rows // 2)
+    sizes = (rows.groupBy("session_id")
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_t0"),
+                  F.max("timestamp").alias("_t1"))
+             .where(F.col("_n") > hot_rows))
+    span = F.unix_micros("_t1") - F.unix_micros("_t0") + 1
+    slices = F.ceil(F.col("_n") / F.lit(target))
+    hot = sizes.select(F.col("session_id").alias("_hot_session"), "_t0",
+                       F.greatest(F.lit(1), F.ceil(span / slices)).cast("long").alias("_width"))
+    joined = rows.join(F.broadcast(hot), rows["session_id"].eqNullSafe(hot["_hot_session"]), "left")
+    offset = F.unix_micros("timestamp") - F.unix_micros("_t0")
+    is_hot = F.col("_width").isNotNull()
+    bucket = (F.when(~is_hot, F.lit(0))
+              .when(F.col("timestamp").isNull(), F.lit(-1))
+              .otherwise(F.floor(offset / F.col("_width"))))
+    return (joined.withColumns({"_bucket": bucket.cast("long"), "_hot": is_hot})
+            .drop("_hot_session", "_t0", "_width"))
+
+
+def _visit_order():
+    return [F.asc_nulls_first("timestamp"), F.asc_nulls_first("page_url")]
+
+
+def sequence_page_views(page_views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+    """Number each session's page views from 1 by (timestamp, page_url).
+
+    The window runs per (session, time slice); for split sessions each
+    slice's numbers are shifted by the rows of the earlier slices, taken
+    from a small per-slice count table."""
+    rows = session_buckets(page_views.select("session_id", "user_id", "timestamp", "page_url", "page_type"),
+                           hot_rows)
+    local = F.row_number().over(Window.partitionBy("session_id", "_bucket").orderBy(*_visit_order()))
+    counts = (rows.where("_hot").groupBy("session_id", "_bucket")
+              .agg(F.count(F.lit(1)).alias("_c")))
+    before = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col("session_id").alias("_s"), F.col("_bucket").alias("_b"),
+                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.withColumn("_local", local)
+    cond = numbered["session_id"].eqNullSafe(offsets["_s"]) & (numbered["_bucket"] == offsets["_b"])
+    out = numbered.join(F.broadcast(offsets), cond, "left")
+    return out.select("session_id", "user_id", "timestamp", "page_url", "page_type",
+                      (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int").alias("rn"))
 
 
 def session_paths(page_views: DataFrame) -> DataFrame:
@@ -140,13 +189,24 @@ def time_anomalies(page_views: DataFrame, threshold: float = 3.0) -> DataFrame:
                     "time_on_page_seconds", "time_z", "source_file"))
 
 
-def page_transitions(page_views: DataFrame) -> DataFrame:
+def page_transitions(page_views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
     """Counts of consecutive (from_page, to_page) moves within sessions, in
-    the same order as ``session_paths``; self-moves included."""
-    visits = page_views.where(F.col("page_url").isNotNull())
-    w = Window.partitionBy("session_id").orderBy(F.asc_nulls_first("timestamp"), F.asc("page_url"))
-    moves = visits.select(F.col("page_url").alias("from_page"), F.lead("page_url").over(w).alias("to_page"))
-    return (moves.where(F.col("to_page").isNotNull())
+    the same order as ``session_paths``; self-moves included.
+
+    Moves inside a (session, time slice) come from a running window; for
+    split sessions the moves across slice borders come from a small table
+    of each slice's first and last page."""
+    visits = session_buckets(page_views.where(F.col("page_url").isNotNull())
+                             .select("session_id", "timestamp", "page_url"), hot_rows)
+    w = Window.partitionBy("session_id", "_bucket").orderBy(*_visit_order())
+    inner = visits.select(F.col("page_url").alias("from_page"), F.lead("page_url").over(w).alias("to_page"))
+    ends = (visits.where("_hot").groupBy("session_id", "_bucket")
+            .agg(F.min(F.struct("timestamp", "page_url")).alias("_first"),
+                 F.max(F.struct("timestamp", "page_url")).alias("_last")))
+    nxt = Window.partitionBy("session_id").orderBy("_bucket")
+    borders = ends.select(F.col("_last.page_url").alias("from_page"),
+                          F.lead(F.col("_first.page_url")).over(nxt).alias("to_page"))
+    return (inner.unionByName(borders).where(F.col("to_page").isNotNull())
             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
 
 

@@ -182,3 +182,19 @@ def test_metrics_ignore_partitioning(spark, parts):
     for fn in (m.top_pages, m.bounce_rate_by_entry, lambda d: m.top_paths(m.session_paths(d))):
         a, b = fn(pv), fn(base)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("hot_rows", [3, 40])
+def test_split_hot_sessions_give_the_same_results(spark, hot_rows):
+    pv = p.page_views_of(p.clean_events(_sample(spark, "odd")))
+    # With a tiny threshold most sessions are split into time slices.
+    for fn in (m.sequence_page_views, m.page_transitions):
+        plain, split = fn(pv), fn(pv, hot_rows=hot_rows)
+        if fn is m.sequence_page_views:
+            key = ["session_id", "timestamp", "page_url", "rn"]
+            plain, split = plain.select(*key), split.select(*key)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    buckets = m.session_buckets(pv.select("session_id", "timestamp"), hot_rows)
+    assert buckets.groupBy("session_id", "_bucket").count().where(f"count > {hot_rows}").count() <= \
+        buckets.where("timestamp IS NULL").select("session_id").distinct().count() + \
+        buckets.groupBy("session_id", "timestamp").count().where(f"count > {hot_rows // 2}").count()
