@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.operators import cleaning as c
 from clicklake.operators import commerce as cm
@@ -45,6 +46,25 @@ def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.page_views_of(_clean(spark, data_dir))
 
 
+def _has_long_sessions(spark: SparkSession, data_dir: str) -> bool:
+    """Whether any session may exceed the single-task window size, judged
+    from the raw page views (three pruned columns, filter pushed to the
+    scan); cleaning only removes rows, so this bounds the cleaned sessions."""
+    raw = _events(spark, data_dir).where(
+        (F.col("event_type") == "page_view") & F.col("page_url").isNotNull()).select("session_id")
+    return not m.long_sessions(raw).isEmpty()
+
+
+def _written_page_views(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Cleaned page views written once to a table in the shared work folder,
+    for jobs that read them in several passes (splitting long sessions,
+    fingerprints, iterations): every pass reads the table instead of
+    repeating the cleaning."""
+    path = work_folder(spark, job) + "/page_views"
+    _page_views(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return t.landed_files(spark, data_dir)
@@ -173,7 +193,9 @@ def product_gap_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.sequence_page_views(_page_views(spark, data_dir))
+    if not _has_long_sessions(spark, data_dir):
+        return m.sequence_page_views(_page_views(spark, data_dir), hot_rows=None)
+    return m.sequence_page_views(_written_page_views(spark, data_dir, "sequence_page_views"))
 
 
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +203,9 @@ def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.top_paths(m.session_paths(_page_views(spark, data_dir)))
+    if not _has_long_sessions(spark, data_dir):
+        return m.top_paths(m.session_paths(_page_views(spark, data_dir)))
+    return m.top_paths_of_views(_written_page_views(spark, data_dir, "top_paths"))
 
 
 def device_country_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,11 +217,13 @@ def time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.page_transitions(_page_views(spark, data_dir))
+    if not _has_long_sessions(spark, data_dir):
+        return m.page_transitions(_page_views(spark, data_dir), hot_rows=None)
+    return m.page_transitions(_written_page_views(spark, data_dir, "page_transitions"))
 
 
 def navigation_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nav.navigation_page_rank(m.page_transitions(_page_views(spark, data_dir)))
+    return nav.navigation_page_rank(m.page_transitions(_written_page_views(spark, data_dir, "navigation_page_rank")))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def wide_metrics(clean: DataFrame) -> dict[str, DataFrame]:
         "bounce_rate": m.bounce_rate_by_entry(pv),
         "funnel": m.users_by_event_type(clean),
         "product_perf": m.product_gap_by_id(clean),
-        "top_paths": m.top_paths(m.session_paths(pv)),
+        "top_paths": m.top_paths_of_views(pv),
         "device_country": m.device_country_engagement(pv),
         "anomalies": m.time_anomalies(pv),
     }
@@ -64,7 +64,7 @@ def typed_metrics(page_views: DataFrame, product_views: DataFrame,
         "bounce_rate": m.bounce_rate_by_page_type(page_views),
         "funnel": m.funnel_stages(page_views, product_views, cart_events),
         "product_perf": m.product_gap_by_name(product_views, cart_events),
-        "top_paths": m.top_paths(m.session_paths(page_views)),
+        "top_paths": m.top_paths_of_views(page_views),
         "device_country": m.device_country_engagement(page_views),
     }
 

@@ -198,3 +198,11 @@ def test_split_hot_sessions_give_the_same_results(spark, hot_rows):
     assert buckets.groupBy("session_id", "_bucket").count().where(f"count > {hot_rows}").count() <= \
         buckets.where("timestamp IS NULL").select("session_id").distinct().count() + \
         buckets.groupBy("session_id", "timestamp").count().where(f"count > {hot_rows // 2}").count()
+
+
+@pytest.mark.parametrize("sample,k,hot_rows", [("odd", 10, 1_000_000), ("odd", 3, 4), ("sf0.001", 25, 1_000_000)])
+def test_top_paths_from_fingerprints_equal_built_paths(spark, sample, k, hot_rows):
+    pv = p.page_views_of(p.clean_events(_sample(spark, sample)))
+    want = m.top_paths(m.session_paths(pv), k).collect()
+    got = m.top_paths_of_views(pv, k, hot_rows).collect()
+    assert [(list(r.path), r["count"]) for r in got] == [(list(r.path), r["count"]) for r in want]
