@@ -155,7 +155,7 @@ CASES = [
 ]
 
 
-def test_reference_and_edge_cases(spark):
+def test_fixed_and_edge_cases(spark):
     body = "\n".join(line for line, _, _ in CASES)
     out = v.validate_events(_landed(spark, {"raw/cases.json": body})).orderBy("line_no").collect()
     assert len(out) == len(CASES)
