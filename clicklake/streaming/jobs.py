@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklake.contract import EVENT_COLUMNS, EVENT_SCHEMA, MONTH_NAMES
 from clicklake.functions.timestamps import parse_instant
 from clicklake.operators import validation as v
-from clicklake.sources.events import _event_struct
+from clicklake.sources.events import event_columns
 from clicklake.sources.tables import read_table
 
 
@@ -163,7 +163,7 @@ def accepted_events(files: DataFrame) -> DataFrame:
     land under the default (null) partition."""
     routed = v.route_quarantine(files).where(F.col("route") == "accepted")
     ok = v.parsed_line(F.col("line"))["ok"]
-    cols = _event_struct(F.col("line"), ok)[:-1]
+    cols = event_columns(F.col("line"), ok)[:-1]
     events = routed.select(*cols, F.col("original_key").alias("file_key"), "line_no")
     ts = parse_instant("timestamp")
     return events.withColumns({
