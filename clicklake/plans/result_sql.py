@@ -289,7 +289,8 @@ SELECT source_file, file_date, event_date, CAST(file_date - event_date AS INTEGE
        event_type, user_id, session_id, timestamp FROM x WHERE event_date < file_date"""
 
 _STATUS_CTE = """
-log AS (SELECT DISTINCT transaction_id, user_id, product_id, timestamp, lower(trim(status, ' ')) AS status
+log AS (SELECT DISTINCT transaction_id, user_id, product_id, CAST(timestamp AS TIMESTAMP) AS timestamp,
+               lower(trim(status, ' ')) AS status
         FROM (SELECT DISTINCT * FROM transactions) WHERE status IS NOT NULL),
 ranked AS (SELECT *, CASE status WHEN 'refunded' THEN 4 WHEN 'completed' THEN 3 WHEN 'failed' THEN 2
                   WHEN 'pending' THEN 1 ELSE 0 END AS rk FROM log),
