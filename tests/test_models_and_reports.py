@@ -206,3 +206,17 @@ def test_top_paths_from_fingerprints_equal_built_paths(spark, sample, k, hot_row
     want = m.top_paths(m.session_paths(pv), k).collect()
     got = m.top_paths_of_views(pv, k, hot_rows).collect()
     assert [(list(r.path), r["count"]) for r in got] == [(list(r.path), r["count"]) for r in want]
+
+
+@pytest.mark.parametrize("hot_rows", [2, 5])
+def test_split_match_groups_give_the_same_results(spark, hot_rows):
+    data = str(data_root() / "odd")
+    clean = p.clean_events(_sample(spark, "odd"))
+    txns = tables.transactions(spark, data)
+    current = cm.transaction_current_status(txns)
+    # Tiny thresholds split most (user, product) and (session, product) groups.
+    pairs = [(cm.cart_after_view_delay(clean, hot_rows=None), cm.cart_after_view_delay(clean, hot_rows=hot_rows)),
+             (cm.purchase_attribution(current, txns, clean, hot_rows=None),
+              cm.purchase_attribution(current, txns, clean, hot_rows=hot_rows))]
+    for plain, split in pairs:
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
