@@ -398,7 +398,8 @@ def write_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_folder(spark, "metric_tables")
-    metrics = reports.wide_metrics(_clean(spark, data_dir))
+    _clean(spark, data_dir).write.parquet(f"{base}/_clean_events")
+    metrics = reports.wide_metrics(spark.read.parquet(f"{base}/_clean_events"))
     return _write_metric_tables(metrics, base, DEFAULT_REPORT_DATE)
 
 

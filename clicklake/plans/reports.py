@@ -24,12 +24,9 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _row_counts(metrics: dict[str, DataFrame]) -> DataFrame:
-    out = None
-    for name, frame in metrics.items():
-        part = frame.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("metric"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+def _row_counts(written: DataFrame) -> DataFrame:
+    """(metric, rows) from the per-date counts of the tables written."""
+    return written.groupBy("metric").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
 def wide_metrics(clean: DataFrame) -> dict[str, DataFrame]:
@@ -51,9 +48,7 @@ def wide_report(events: DataFrame, base: str, report_date: dt.date | None = None
     return (metric, rows)."""
     report_date = report_date or dt.date.today()
     clean = _materialize(p.clean_events(events), f"{base.rstrip('/')}/_clean_events")
-    metrics = wide_metrics(clean)
-    write_metric_tables(metrics, base, report_date)
-    return _row_counts(metrics)
+    return _row_counts(write_metric_tables(wide_metrics(clean), base, report_date))
 
 
 def typed_metrics(page_views: DataFrame, product_views: DataFrame,
@@ -78,8 +73,7 @@ def typed_report(events: DataFrame, base: str, report_date: dt.date | None = Non
                 "clicks": p.clean_clicks, "searches": p.clean_searches, "cart_events": p.clean_cart_events}
     cleaned = {name: _materialize(fn(events), f"{root}/_clean_{name}") for name, fn in cleaners.items()}
     metrics = typed_metrics(cleaned["page_views"], cleaned["product_views"], cleaned["cart_events"])
-    write_metric_tables(metrics, base, report_date)
-    return _row_counts(metrics)
+    return _row_counts(write_metric_tables(metrics, base, report_date))
 
 
 def run_wide_report(spark: SparkSession, lake: str, base: str, report_date: dt.date | None = None) -> DataFrame:
