@@ -45,6 +45,22 @@ def bounce_rate_by_entry(page_views: DataFrame) -> DataFrame:
             .agg(F.avg(F.when(F.col("pv") == 1, 1.0).otherwise(0.0)).alias("bounce_rate")))
 
 
+def referrer_engagement(page_views: DataFrame) -> DataFrame:
+    """Per entry referrer (the referrer of a session's earliest page view by
+    timestamp, page_url, referrer; nulls first): sessions, one-view sessions,
+    their share, and mean page views per session.  Null session_id is one
+    session.  Two partial aggregates, so a long session costs one row per
+    task."""
+    sessions = (page_views.groupBy("session_id")
+                .agg(F.count(F.lit(1)).alias("pv"),
+                     F.min(F.struct("timestamp", "page_url", "referrer")).alias("entry")))
+    return (sessions.groupBy(F.col("entry.referrer").alias("referrer"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pv") == 1).alias("bounces"),
+                 F.avg(F.col("pv").cast("double")).alias("avg_page_views"))
+            .select("referrer", "sessions", "bounces", (F.col("bounces") / F.col("sessions")).alias("bounce_rate"),
+                    "avg_page_views"))
+
+
 def bounce_rate_by_page_type(page_views: DataFrame) -> DataFrame:
     """Of the sessions that saw a page type, the share that saw it once."""
     groups = page_views.groupBy("session_id", "page_type").agg(F.count(F.lit(1)).alias("n"))

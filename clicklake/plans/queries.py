@@ -174,6 +174,13 @@ def bounce_rate_by_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.bounce_rate_by_page_type(p.clean_page_views(_events(spark, data_dir)))
 
 
+def referrer_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic sources ranked by how sessions entering through them behave,
+    over the per-type page-view cleaning (referrers lower-cased, 'direct'
+    when missing)."""
+    return m.referrer_engagement(p.clean_page_views(_events(spark, data_dir)))
+
+
 def users_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.users_by_event_type(_clean(spark, data_dir))
 

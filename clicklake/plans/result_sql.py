@@ -389,3 +389,12 @@ a AS (SELECT COALESCE(n.key, f.key) AS key, COALESCE(notices, 0) AS notices, f.k
 SELECT key, notices, landed,
        CASE WHEN NOT landed THEN 'missing_object' WHEN notices = 0 THEN 'never_notified'
             WHEN notices > 1 THEN 'redelivered' ELSE 'ok' END AS status FROM a"""
+
+REFERRER_ENGAGEMENT = f"""WITH {_CLEAN_PV_CTE},
+o AS (SELECT session_id, referrer,
+             row_number() OVER (PARTITION BY session_id ORDER BY timestamp ASC NULLS FIRST,
+                                page_url ASC NULLS FIRST, referrer ASC NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY session_id) AS pv FROM cpv)
+SELECT referrer, count(*) AS sessions, count(*) FILTER (WHERE pv = 1) AS bounces,
+       (count(*) FILTER (WHERE pv = 1)) / count(*) AS bounce_rate, avg(pv) AS avg_page_views
+FROM o WHERE rn = 1 GROUP BY referrer"""
