@@ -10,7 +10,7 @@ from clicklake.session import ensure_checkpoint_dir
 DAMPING = 0.85
 
 
-def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-6,
+def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
                          max_iter: int = 300, check_every: int = 5) -> DataFrame:
     """PageRank of the page-transition graph weighted by transition counts.
 
