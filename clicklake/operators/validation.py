@@ -144,8 +144,9 @@ def line_error(c: Column) -> Column:
         (prod & ~c["numeric_ok"], "bad_price", F.lit("Invalid price type")),
         (prod & ~c["non_negative_ok"], "negative_price", F.lit("Negative price")),
     ]
-    code, message = F, F
-    for cond, name, text in rules:
+    first_cond, first_name, first_text = rules[0]
+    code, message = F.when(first_cond, F.lit(first_name)), F.when(first_cond, first_text)
+    for cond, name, text in rules[1:]:
         code = code.when(cond, F.lit(name))
         message = message.when(cond, text)
     return F.struct(code.alias("error_code"), message.alias("error"))

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklake.contract import WIDE_DEFAULTS
 from clicklake.operators import cleaning as c
 from clicklake.operators import commerce as cm
 from clicklake.operators import metrics as m
@@ -23,6 +24,7 @@ from clicklake.operators import profiles as p
 from clicklake.operators import segments as seg
 from clicklake.operators import validation as v
 from clicklake.plans import reports
+from clicklake.plans.landing import run_landing_gate, write_routed
 from clicklake.streaming import jobs as st
 from clicklake.session import use_utc, work_folder
 from clicklake.sources import events as ev
@@ -106,7 +108,6 @@ def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clicklake.contract import WIDE_DEFAULTS
     return c.fill_categoricals(_events(spark, data_dir), WIDE_DEFAULTS)
 
 
@@ -358,7 +359,6 @@ def file_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clicklake.plans.landing import write_routed
     out = work_folder(spark, "route_quarantine")
     return write_routed(v.route_quarantine(_landed(spark, data_dir)), out)
 
@@ -382,7 +382,6 @@ def notice_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    from clicklake.plans.landing import run_landing_gate
     out = work_folder(spark, "landing_gate")
     return run_landing_gate(t.arrival_notices(spark, data_dir), _landed(spark, data_dir), out)
 
