@@ -57,6 +57,13 @@ def _has_long_sessions(spark: SparkSession, data_dir: str) -> bool:
     return not m.long_sessions(raw).isEmpty()
 
 
+def _long_groups(rows: DataFrame, keys: list[str]) -> bool:
+    """Whether any key of ``rows`` holds more rows than one task should
+    window over (a partial aggregate; the answer is one bounded row)."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return not counts.where(F.col("_n") > cm.HOT_GROUP_ROWS).isEmpty()
+
+
 def _written_page_views(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """Cleaned page views written once to a table in the shared work folder,
     for jobs that read them in several passes (splitting long sessions,
@@ -312,12 +319,21 @@ def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Raw cart rows and log rows per (user, product) bound the cleaned ones.
+    keys = ["user_id", "product_id"]
+    raw = (_events(spark, data_dir).where(F.col("event_type") == "cart_event").select(*keys)
+           .unionByName(t.transactions(spark, data_dir).select(*keys)))
+    hot_rows = cm.HOT_GROUP_ROWS if _long_groups(raw, keys) else None
     return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir),
-                                   _clean(spark, data_dir))
+                                   _clean(spark, data_dir), hot_rows=hot_rows)
 
 
 def cart_after_view_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.cart_after_view_delay(_clean(spark, data_dir))
+    # Raw view and cart rows per (session, product) bound the cleaned ones.
+    keys = ["session_id", "product_id"]
+    raw = _events(spark, data_dir).where(F.col("event_type").isin("product_view", "cart_event")).select(*keys)
+    hot_rows = cm.HOT_GROUP_ROWS if _long_groups(raw, keys) else None
+    return cm.cart_after_view_delay(_clean(spark, data_dir), hot_rows=hot_rows)
 
 
 # ---------------------------------------------------------- landing ----
