@@ -162,9 +162,20 @@ def file_error_text(line_no: Column, error_code: Column, error: Column) -> Colum
 # ------------------------------------------------------- per-line tables ----
 
 def _checked_lines(landed: DataFrame) -> DataFrame:
-    lines = scan_raw_lines(landed)
-    return (lines.select("file_key", "size", "line_no", "line", parsed_line(F.col("line")).alias("_p"))
-            .select("file_key", "size", "line_no", "line", line_checks(F.col("_p")).alias("c")))
+    return checked_lines(scan_raw_lines(landed))
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Lines (with file_key, line_no, line) plus ``c``, their rule outcomes."""
+    return (lines.withColumn("_p", parsed_line(F.col("line")))
+            .withColumn("c", line_checks(F.col("_p"))).drop("_p"))
+
+
+def line_errors(lines: DataFrame) -> DataFrame:
+    """Lines (with file_key, line_no, line) plus error_code and error."""
+    e = line_error(F.col("c"))
+    return checked_lines(lines).select(*lines.columns, e["error_code"].alias("error_code"),
+                                       e["error"].alias("error"))
 
 
 def check_json(landed: DataFrame) -> DataFrame:
@@ -209,9 +220,37 @@ def check_domains(landed: DataFrame) -> DataFrame:
 
 def validate_events(landed: DataFrame) -> DataFrame:
     """Per non-blank line: the first failing rule's code and message."""
-    return (_checked_lines(landed)
-            .select("file_key", "line_no", line_error(F.col("c")).alias("e"))
-            .select("file_key", "line_no", "e.error_code", "e.error"))
+    return line_errors(scan_raw_lines(landed)).select("file_key", "line_no", "error_code", "error")
+
+
+def verdicts_from_lines(errors: DataFrame, files: DataFrame) -> DataFrame:
+    """File verdicts from validated lines (``line_errors``) and the file list
+    (file_key, size_bytes), for files read line by line.  Only failing lines
+    and one row per file are shuffled: they are stacked and grouped by file
+    once, keeping the earliest failing line."""
+    bad = (errors.where(F.col("error_code").isNotNull())
+           .select("file_key", F.lit(None).cast("bigint").alias("_size"),
+                   F.struct("line_no", "error_code", "error").alias("_bad")))
+    listed = files.select("file_key", F.col("size_bytes").alias("_size"),
+                          F.lit(None).cast(bad.schema["_bad"].dataType).alias("_bad"))
+    per_file = (listed.unionByName(bad).groupBy("file_key")
+                .agg(F.max("_size").alias("size"), F.min("_bad").alias("_bad")))
+    return per_file.select(
+        F.col("file_key").alias("key"), "size", F.col("_bad").isNull().alias("valid"),
+        F.col("_bad.line_no").alias("line_no"), F.col("_bad.error_code").alias("error_code"),
+        file_error_text(F.col("_bad.line_no"), F.col("_bad.error_code"), F.col("_bad.error")).alias("error"))
+
+
+def route_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Route lines read line by line with their file verdicts (one row per
+    file, joined on the file key; Spark broadcasts it when it is small)."""
+    bad = ~F.col("valid")
+    v = verdicts.select(F.col("key").alias("file_key"), "valid", "error")
+    return lines.join(v, "file_key", "left").select(
+        F.col("file_key").alias("original_key"), "line_no", "line",
+        F.when(bad, F.lit("quarantined")).otherwise(F.lit("accepted")).alias("route"),
+        F.when(bad, F.concat(F.lit("quarantine/"), F.col("file_key"))).alias("quarantine_key"),
+        F.when(bad, F.col("error")).alias("validation_error"))
 
 
 # ------------------------------------------------------- per-file tables ----
