@@ -349,18 +349,27 @@ def rejection_summary(landed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------- notices ----
 
-def arrival_manifest(notices: DataFrame) -> DataFrame:
-    """Flatten notices to (notice_id, record_no, bucket, key, size): keys
-    URL-decoded ('+' is a space), null sizes 0, quarantine keys dropped."""
+def arrival_records(notices: DataFrame) -> DataFrame:
+    """Flatten notices to (notice_id, record_no, bucket, key, size,
+    size_known): keys URL-decoded ('+' is a space), null sizes 0 with
+    ``size_known`` false, quarantine keys dropped."""
     rec = notices.select("notice_id", F.posexplode("records").alias("_pos", "_r"))
     raw_key = F.col("_r.s3.object.key")
     key = F.coalesce(F.try_url_decode(raw_key), raw_key)
+    raw_size = F.col("_r.s3.object.size")
     return (rec.select("notice_id", (F.col("_pos") + 1).cast("int").alias("record_no"),
                        F.col("_r.s3.bucket.name").alias("bucket"), key.alias("key"),
-                       F.coalesce(F.col("_r.s3.object.size"), F.lit(0)).cast("bigint").alias("size"))
+                       F.coalesce(raw_size, F.lit(0)).cast("bigint").alias("size"),
+                       raw_size.isNotNull().alias("size_known"))
             .where(~F.coalesce(F.col("key").startswith("quarantine/"), F.lit(False))))
 
 
+def arrival_manifest(notices: DataFrame) -> DataFrame:
+    """Flatten notices to (notice_id, record_no, bucket, key, size): keys
+    URL-decoded ('+' is a space), null sizes 0, quarantine keys dropped."""
+    return arrival_records(notices).drop("size_known")
+
+
 def notice_file_reconciliation(manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """Per key notified or landed: notices, landed, and a status of
     missing_object, never_notified, redelivered or ok.  The two sides are

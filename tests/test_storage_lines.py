@@ -62,3 +62,17 @@ def test_splits_really_split_files(spark, landed_folder):
         assert per_file.where("count > 1").count() > 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_landing_gate_from_storage_equals_table_gate(spark, landed_folder):
+    from clicklake.plans.landing import run_landing_gate, run_landing_gate_from_storage
+    root, landed = landed_folder
+    notices = tables.arrival_notices(spark, str(data_root() / "odd"))
+    out1 = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out2 = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    a = run_landing_gate(notices, landed, out1)
+    b = run_landing_gate_from_storage(spark, notices, root, out2)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    la = spark.read.parquet(f"{out1}/lines")
+    lb = spark.read.parquet(f"{out2}/lines")
+    assert la.exceptAll(lb).count() == 0 and lb.exceptAll(la).count() == 0
