@@ -11,46 +11,57 @@ DAMPING = 0.85
 
 
 def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
-                         max_iter: int = 300, check_every: int = 5) -> DataFrame:
+                         max_iter: int = 400, steps_per_checkpoint: int = 10) -> DataFrame:
     """PageRank of the page-transition graph weighted by transition counts.
 
     Nodes are all pages in any transition; a page without successors spreads
-    its rank evenly.  Power iteration runs as DataFrame joins of the edge
-    table (partitioned by source page) with the rank table.  Each step is a
-    reliable checkpoint in the cluster's checkpoint folder: the rank table is
-    used three times per step, so without cutting the plan it would grow
-    threefold per step, and a lost executor never reruns earlier steps.  Iteration stops once the
-    remaining error bound is below ``rel_tol`` of the smallest possible rank."""
+    its rank evenly over all pages.  That spreading goes through a virtual
+    collector node (page null): pages without successors send it their rank,
+    and it passes the total on evenly one step later.  The fixed point is the
+    same, and each step reads the rank table once (one join with the edge
+    table, partitioned by source page, and one aggregation), so several steps
+    run per job and the plan grows linearly.  Every ``steps_per_checkpoint``
+    steps the ranks are written as a reliable checkpoint in the cluster's
+    checkpoint folder, cutting lineage; iteration stops when ranks move less
+    than ``rel_tol`` of the smallest possible rank over one block of steps."""
     spark = transitions.sparkSession
     ensure_checkpoint_dir(spark)
     out_w = transitions.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
-    edges = (transitions.join(out_w, "from_page")
-             .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
-                     (F.col("transitions") / F.col("_out")).alias("w"))
-             .repartition("src").checkpoint())
     nodes = (transitions.select(F.col("from_page").alias("page"))
              .union(transitions.select(F.col("to_page").alias("page"))).distinct()
              .join(out_w.select(F.col("from_page").alias("page"), F.lit(True).alias("has_out")), "page", "left")
              .select("page", F.col("has_out").isNotNull().alias("has_out"))
-             .repartition("page").checkpoint())
+             .checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("page").alias("page_url"), F.lit(0.0).alias("rank"))
-    # L1 distance to the fixed point is at most d / (1 - d) times the last step.
-    tol = rel_tol * ((1 - damping) / n) * (1 - damping) / damping
-    ranks = nodes.select("page", "has_out", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        flow = (edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-                .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        nxt = (ranks.join(flow, "page", "left")
-               .select("page", "has_out", F.col("rank").alias("_old"),
-                       (F.lit((1 - damping) / n)
-                        + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(n))).alias("rank"))
+    hub = F.lit(None).cast("string")
+    edges = (transitions.join(out_w, "from_page")
+             .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
+                     (F.col("transitions") / F.col("_out")).alias("w"))
+             .unionByName(nodes.where(~F.col("has_out")).select(F.col("page").alias("src"), hub.alias("dst"),
+                                                                F.lit(1.0).alias("w")))
+             .unionByName(nodes.select(hub.alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("w")))
+             .repartition("src").checkpoint())
+    targets = (nodes.select("page", F.lit((1 - damping) / n).alias("base"), F.lit(damping).alias("factor"))
+               .unionByName(spark.range(1).select(hub.alias("page"), F.lit(0.0).alias("base"),
+                                                  F.lit(1.0).alias("factor")))
                .checkpoint())
-        ranks = nxt.drop("_old")
-        if i % check_every == 0:
-            delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
-            if delta is not None and delta < tol:
+    ranks = targets.select("page", F.when(F.col("page").isNull(), F.lit(0.0))
+                           .otherwise(F.lit(1.0 / n)).alias("rank")).checkpoint()
+    tol = rel_tol * (1 - damping) / n
+    previous = ranks
+    for step in range(1, max_iter + 1):
+        flow = (ranks.join(edges, ranks["page"].eqNullSafe(edges["src"]))
+                .groupBy(F.col("dst")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
+        ranks = (targets.join(flow, targets["page"].eqNullSafe(flow["dst"]), "left")
+                 .select("page", (F.col("base") + F.col("factor") * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
+        if step % steps_per_checkpoint == 0 or step == max_iter:
+            ranks = ranks.checkpoint()
+            moved = (ranks.alias("a").join(previous.alias("b"), F.col("a.page").eqNullSafe(F.col("b.page")))
+                     .where(F.col("a.page").isNotNull())
+                     .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
+            previous = ranks
+            if moved is not None and moved < tol:
                 break
-    return ranks.select(F.col("page").alias("page_url"), "rank")
+    return ranks.where(F.col("page").isNotNull()).select(F.col("page").alias("page_url"), "rank")
