@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clicklake.functions.timestamps import file_date, parse_instant, utc_date
 from clicklake.operators.commerce import purchase_attribution
+from clicklake.session import ensure_checkpoint_dir
 
 
 def split_late_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +81,7 @@ def purchase_labels(clean: DataFrame, current: DataFrame, transactions: DataFram
 
 
 def purchase_propensity(clean: DataFrame, current: DataFrame, transactions: DataFrame | None = None,
-                        max_iter: int = 50, seed: int = 7) -> DataFrame:
+                        max_iter: int = 20) -> DataFrame:
     """Score every session by its probability of ending in a completed
     purchase, from a logistic regression (Spark ML, distributed L-BFGS) on
     log-scaled activity features.  The label is whether a completed purchase
@@ -94,9 +95,13 @@ def purchase_propensity(clean: DataFrame, current: DataFrame, transactions: Data
         raise ValueError("purchase_propensity needs the transaction log")
     feats = session_features(clean)
     labels = purchase_labels(clean, current, transactions)
+    # Fitting reads its input several times (scaling, training, scoring):
+    # checkpoint it once so the cleaning and labelling run once.
+    ensure_checkpoint_dir(clean.sparkSession)
     data = (feats.join(labels, "session_id", "left")
             .withColumn("label", F.coalesce("label", F.lit(0.0)))
-            .withColumns({f"_l_{c}": F.log1p(F.col(c).cast("double")) for c in PROPENSITY_FEATURES}))
+            .withColumns({f"_l_{c}": F.log1p(F.col(c).cast("double")) for c in PROPENSITY_FEATURES})
+            .checkpoint())
     model = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_l_{c}" for c in PROPENSITY_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
