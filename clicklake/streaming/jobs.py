@@ -57,22 +57,26 @@ def running_users_by_event_type(events: DataFrame) -> DataFrame:
             .groupBy("event_type").agg(F.count("user_id").alias("users")))
 
 
-def _hourly_rows(events: DataFrame) -> DataFrame:
+def _hourly_rows(events: DataFrame, lateness: str | None = None) -> DataFrame:
     ts = parse_instant("timestamp")
-    return (events.where(F.col("event_type") == "page_view")
+    rows = (events.where(F.col("event_type") == "page_view")
             .select(F.date_trunc("hour", ts).alias("window_start"), "user_id")
             .where(F.col("window_start").isNotNull()))
+    return rows if lateness is None else rows.withWatermark("window_start", lateness)
 
 
-def hourly_page_view_counts(events: DataFrame) -> DataFrame:
-    """Page views per event-time hour (repeats counted).  No watermark: a row
-    counts however late it arrives, so every hour keeps its count."""
-    return _hourly_rows(events).groupBy("window_start").agg(F.count(F.lit(1)).alias("page_views"))
+def hourly_page_view_counts(events: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Page views per event-time hour (repeats counted).  Without
+    ``lateness`` a row counts however late it arrives, so every hour keeps
+    its state; with it (for example ``"7 days"``) Spark drops the state of
+    hours older than the bound and ignores rows arriving later than that."""
+    return _hourly_rows(events, lateness).groupBy("window_start").agg(F.count(F.lit(1)).alias("page_views"))
 
 
-def hourly_page_view_users(events: DataFrame) -> DataFrame:
-    """Distinct non-null users per event-time hour, however late rows come."""
-    return (_hourly_rows(events).dropDuplicates(["window_start", "user_id"])
+def hourly_page_view_users(events: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Distinct non-null users per event-time hour, with the same optional
+    lateness bound as ``hourly_page_view_counts``."""
+    return (_hourly_rows(events, lateness).dropDuplicates(["window_start", "user_id"])
             .groupBy("window_start").agg(F.count("user_id").alias("users")))
 
 
@@ -94,12 +98,14 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
-def stream_hourly_page_views(events: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def stream_hourly_page_views(events: DataFrame, out: str, checkpoint: str,
+                             lateness: str | None = None) -> DataFrame:
     """Run both hourly aggregates to the end of the available input and
     return (window_start, page_views, users)."""
     spark = events.sparkSession
-    await_all([run_aggregate(hourly_page_view_counts(events), f"{out}/page_views", f"{checkpoint}/page_views"),
-               run_aggregate(hourly_page_view_users(events), f"{out}/users", f"{checkpoint}/users")])
+    await_all([run_aggregate(hourly_page_view_counts(events, lateness), f"{out}/page_views",
+                             f"{checkpoint}/page_views"),
+               run_aggregate(hourly_page_view_users(events, lateness), f"{out}/users", f"{checkpoint}/users")])
     return (spark.read.parquet(f"{out}/page_views")
             .join(spark.read.parquet(f"{out}/users"), "window_start", "inner")
             .select("window_start", "page_views", "users"))
