@@ -30,7 +30,9 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 
 def _unpartitioned_windows(plan: str) -> list[str]:
     bad = []
-    for spec in re.findall(r"windowspecdefinition\(([^()]*(?:\([^()]*\))?[^,]*)", plan):
+    # The first argument of a window spec is a partition expression, unless
+    # the window has none: then it is an ordering or the frame itself.
+    for spec in re.findall(r"windowspecdefinition\(([^,)]*)", plan):
         first = spec.strip()
         if first.startswith("specifiedwindowframe") or re.search(r" (ASC|DESC)( NULLS (FIRST|LAST))?$", first):
             bad.append(first)
