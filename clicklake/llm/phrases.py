@@ -20,6 +20,8 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII bytes other than letters and digits; all other characters count as letters.
+NOT_IN_NAMES = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: Random-looking 64-bit value of each byte.
@@ -71,13 +73,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, breaks: np.ndarray = _IS_SPACE) -> Words:
+    """Find and hash the words of every text; ``lower`` folds A-Z first.
+    ``breaks`` tells which bytes lie between words."""
     data, offsets = utf8(texts)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~breaks[data]
     change = np.diff(inside)
     # A text's end also ends its last word, though the next text follows directly.
     inner = np.unique(offsets[1:-1])
