@@ -9,7 +9,9 @@ word has a known pair.  Decoding gathers the bytes of all ids the same way.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,11 @@ from clicklake.llm.batches import by_size, lists
 
 #: How byte-level BPE cuts a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The same for texts of Latin letters and usual punctuation, spelt out so that
+#: Python's faster module can do it.
+_LATIN, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r \xa0"
+LATIN_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LATIN}{_DIGITS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+LATIN_TEXT = re.compile(r"[\t-\r -~\xa0-ɏ‐-‧]*")
 #: Words a worker keeps with their ids; longer ones are encoded each time.
 CACHED, CACHED_CHARS = 400_000, 64
 _NO_RANK = np.iinfo(np.int64).max
@@ -97,7 +104,7 @@ class BytePairs:
     def words(self, text: str) -> list[str]:
         """The words of a text; special strings stand alone."""
         if not any(s in text for s in self.special):
-            return WORD.findall(text)
+            return (LATIN_WORD if LATIN_TEXT.fullmatch(text) else WORD).findall(text)
         out = []
         for part in regex.split("(" + "|".join(map(regex.escape, self.special)) + ")", text):
             out += [part] if part in self.special else WORD.findall(part)
@@ -106,10 +113,12 @@ class BytePairs:
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         words = [self.words(t or "") for t in texts]
-        flat = [w for ws in words for w in ws]
+        flat = list(chain.from_iterable(words))
         if len(self.codes) > CACHED:
             self.forget()
-        new = list(set(flat) - self.codes.keys())
+        codes = np.fromiter(map(self.codes.get, flat, repeat(-1)), np.int64, len(flat))
+        missing = np.flatnonzero(codes < 0).tolist()
+        new = list(dict.fromkeys([flat[i] for i in missing]))
         if new:
             ids, counts = self.merge([b"" if w in self.special else w.encode() for w in new])
             for k, w in enumerate(new):
@@ -119,7 +128,7 @@ class BytePairs:
             self.counts, base = np.concatenate([self.counts, counts]), len(self.codes)
             self.ids = np.concatenate([self.ids, ids])
             self.codes.update(zip(new, range(base, base + len(new)), strict=True))
-        codes = np.fromiter(map(self.codes.__getitem__, flat), np.int64, len(flat))
+            codes[missing] = [self.codes[flat[i]] for i in missing]
         ids = self.ids[gather(self.starts[codes], self.counts[codes])]
         total = np.concatenate([[0], np.cumsum(self.counts[codes])])
         ends = np.cumsum([len(ws) for ws in words], dtype=np.int64)

@@ -1,17 +1,16 @@
 """Token counts of whole texts under a sentencepiece BPE model.
 
-Pieces of such a model join characters only inside short stretches of text
-(pre-tokens: white space and the word or punctuation after it), so a text's
-count is the sum over its pre-tokens.  Two tiers supply the lengths: a table of
-the most frequent pre-tokens, counted over all texts and broadcast (its size is
-bounded), and a cache in each worker that encodes and keeps what the table
-misses.  Pre-tokens themselves are never shuffled, only each task's most
-frequent ones.
+No piece of such a model joins what stands before a space or line break with
+what stands after it, so a text's count is the sum over its pre-tokens: words
+with the space or line break before them.  Two tiers supply the lengths: a
+table of the most frequent pre-tokens, counted over all texts and broadcast
+(its size is bounded), and a cache in each worker that encodes and keeps what
+the table misses.  Pre-tokens themselves are never shuffled, only each task's
+most frequent ones.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,55 +26,59 @@ FREQUENT = 30_000
 #: Entries a worker keeps besides; longer pre-tokens are never kept.
 CACHED, CACHED_CHARS = 500_000, 64
 
-_MARKS = r"\x00-\x1f!-/:-@\[-`{-\x7f"
-#: Stretches that no piece crosses, finest first.
-_STRETCHES = (rf"[ ▁]*(?:[^ ▁{_MARKS}]+|[{_MARKS}]+)|[ ▁]+", r"[ ▁]*[^ ▁]+|[ ▁]+")
 
+def pre_tokens(text: str) -> list[str] | None:
+    """The pre-tokens of a text: words that follow a space are listed without
+    it, words that follow a line break with it.  None if white space stands in
+    another way than singly, and for empty texts."""
+    parts = text.replace("\n", " \n").split(" ")
+    return None if "" in parts or "▁" in text else parts
 
-def stretches(model: SentencePieceProcessor) -> re.Pattern:
-    """The finest pattern that cuts no piece of the model in two."""
-    pieces = [model.id_to_piece(i) for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    for pattern in map(re.compile, _STRETCHES):
-        if all(pattern.fullmatch(p) for p in pieces):
-            return pattern
-    raise ValueError("pieces of this model cross words; count with the model itself")
 
+class Lengths:
+    """Token counts of pre-tokens; encodes and keeps what it hasn't seen."""
 
-class Lengths(dict):
-    """Token counts of pre-tokens; encodes what it hasn't seen."""
+    def __init__(self, model_file: str, known: dict[str, int]):
+        self.model, self.known, self.kept = SentencePieceProcessor(model_file=model_file), known, dict(known)
+        self.lead = len(self.model.encode("\n"))
+        pieces = (self.model.id_to_piece(i) for i in range(self.model.vocab_size()))
+        if any("▁" in p.lstrip("▁") or "\n" in p for p in pieces):
+            raise ValueError("pieces of this model cross spaces or line breaks")
 
-    def __init__(self, model: SentencePieceProcessor, known: dict[str, int]):
-        super().__init__(known)
-        self.model, self.known = model, known
-        self.lead = len(model.encode("\n"))
-
-    def __missing__(self, text: str) -> int:
+    def learn(self, parts: set[str]) -> None:
+        if len(self.kept) > len(self.known) + CACHED:
+            self.kept = dict(self.known)
+        new = list(parts - self.kept.keys())
         # A line break joins with nothing, so it keeps the model's own leading space away.
-        count = len(self.model.encode("\n" + text)) - self.lead
-        if len(text) <= CACHED_CHARS:
-            if len(self) >= len(self.known) + CACHED:
-                self.clear()
-                self.update(self.known)
-            self[text] = count
-        return count
+        encoded = self.model.encode(["\n" + p if p[0] == "\n" else "\n " + p for p in new], num_threads=1)
+        self.kept.update(zip(new, [len(e) - self.lead for e in encoded], strict=True))
+        self.long = [p for p in new if len(p) > CACHED_CHARS]
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        parts = [pre_tokens(t) if t else None for t in texts]
+        self.learn(set().union(*filter(None, parts)))
+        counts = [sum(map(self.kept.__getitem__, ps)) if ps else len(self.model.encode(t)) if t else 0 for t, ps in zip(texts, parts, strict=True)]
+        for p in self.long:
+            del self.kept[p]
+        return counts
 
 
 def frequent_lengths(docs: DataFrame, model_file: str) -> dict[str, int]:
     """Token counts of the pre-tokens that are most frequent over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pattern = stretches(SentencePieceProcessor(model_file=model_file))
         seen: Counter = Counter()
         for batch in by_size(batches):
             for text in batch["text"].to_pylist():
-                seen.update(pattern.findall(text or ""))
+                seen.update(pre_tokens(text or "") or ())
             if len(seen) > CACHED:
                 seen = Counter(dict(seen.most_common(FREQUENT)))
         top = [(t, n) for t, n in seen.most_common(FREQUENT) if len(t) <= CACHED_CHARS and n > 1]
         yield pa.record_batch({"part": pa.array([t for t, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
 
     rows = docs.select("text").mapInArrow(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(FREQUENT)
-    lengths = Lengths(SentencePieceProcessor(model_file=model_file), {})
-    return {r.part: lengths[r.part] for r in rows.select("part").collect()}
+    lengths = Lengths(model_file, {})
+    lengths.learn({r.part for r in rows.select("part").collect()})
+    return lengths.kept
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -90,12 +93,9 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     known = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = SentencePieceProcessor(model_file=model_file)
-        parts, lengths = stretches(model).findall, Lengths(model, known.value)
+        lengths = Lengths(model_file, known.value)
         for batch in by_size(batches):
             texts = batch["text"].to_pylist()
-            # The model puts a space before every text that isn't empty.
-            counts = [sum(map(lengths.__getitem__, parts(" " + t))) if t else 0 for t in texts]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array([len((t or "").encode()) for t in texts], pa.int64()), "n_tokens": pa.array(counts, pa.int64())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": pa.array([len((t or "").encode()) for t in texts], pa.int64()), "n_tokens": pa.array(lengths.count(texts), pa.int64())})
 
     return docs.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
