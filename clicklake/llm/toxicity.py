@@ -242,3 +242,12 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": pa.array(scores), "predicted": pa.array((scores >= 0.5).astype(np.int32))})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double, predicted int")
+
+
+def drop_toxic(docs: DataFrame, grammar: Grammar) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that don't read as toxic."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_size(batches):
+            yield batch.filter(pa.array(grammar.scores(batch["text"]) < 0.5))
+
+    return docs.mapInArrow(run, docs.schema)
