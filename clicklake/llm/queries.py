@@ -12,6 +12,7 @@ from clicklake.llm.decontamination import find_contamination
 from clicklake.llm.language import fit_language_field, identify_language
 from clicklake.llm.neighbours import nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
+from clicklake.llm.repeated_strings import remove_repeated_strings
 from clicklake.llm.similarity_join import near_duplicates
 from clicklake.llm.token_counts import count_tokens
 from clicklake.llm.toxicity import fit_grammar, score_toxicity
@@ -69,6 +70,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"), 4, 85)
 
 
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document in strings that occur elsewhere, and what is left."""
+    cut = remove_repeated_strings(table(spark, folder, "documents"), 400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document; a quarter of the labels is held out."""
     docs = table(spark, folder, "documents")
