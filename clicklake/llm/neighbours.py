@@ -60,7 +60,7 @@ class Hashing:
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1 if len(column) else 1)
 
 
 def fit_hashing(vectors: DataFrame, k: int) -> Hashing:
