@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicklake.contract import MONTH_NAMES
 
 # YYYY-MM-DD, 'T' or one space, HH:MM:SS, optional fraction, optional 'Z'.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
 
 
 def _col(c: Column | str) -> Column:

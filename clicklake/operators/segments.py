@@ -42,7 +42,7 @@ def session_features(clean: DataFrame) -> DataFrame:
     are partial aggregates, so a very long session costs one row per task."""
     et = F.col("event_type")
     out = (clean.where(F.col("session_id").isNotNull()).groupBy("session_id").agg(
-        F.min_by("user_id", F.col("user_id").isNull()).alias("user_id"),
+        F.mode("user_id", deterministic=True).alias("user_id"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(et == "page_view").alias("page_views"),
         F.count_if(et == "search").alias("searches"),

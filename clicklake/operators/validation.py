@@ -256,16 +256,12 @@ def route_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
 # ------------------------------------------------------- per-file tables ----
 
 def spread_files(landed: DataFrame) -> DataFrame:
-    """Spread landed files over the cluster's cores when the scan yields
-    fewer partitions than cores (a few large table files); validation is CPU
-    heavy per byte.  Inputs already split into enough partitions are left
-    as they are, so large inputs pay no extra shuffle."""
+    """Deal landed files out to as many tasks as the session shuffles with:
+    validation is heavy for each byte, and a table of files may have few
+    large parts."""
     if landed.isStreaming:
         return landed
-    cores = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() >= cores:
-        return landed
-    return landed.repartition(cores, "file_key")
+    return landed.repartition(int(landed.sparkSession.conf.get("spark.sql.shuffle.partitions")), "file_key")
 
 
 def validated_files(landed: DataFrame) -> DataFrame:

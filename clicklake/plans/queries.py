@@ -302,7 +302,8 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ commerce ----
 
 def transaction_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _current(spark, data_dir)
+    use_utc(spark)
+    return cm.upsert_status_table(t.transactions(spark, data_dir), work_folder(spark, "transaction_status"))
 
 
 def cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,7 +415,8 @@ def read_events_multiline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = work_folder(spark, "event_lake")
-    ev.write_event_lake(_events(spark, data_dir), lake)
+    # Events without a readable time or a type can't be routed; they are kept beside the lake.
+    ev.write_event_lake(_events(spark, data_dir), lake).write.parquet(f"{lake}-unroutable")
     return ev.read_event_lake(spark, lake)
 
 

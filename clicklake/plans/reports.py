@@ -9,6 +9,7 @@ columns they need, and a lost executor never forces the cleaning to rerun.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,20 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _row_counts(written: DataFrame) -> DataFrame:
-    """(metric, rows) from the per-date counts of the tables written."""
-    return written.groupBy("metric").agg(F.sum("rows").cast("bigint").alias("rows"))
+def _row_counts(written: DataFrame, names: Iterable[str]) -> DataFrame:
+    """(metric, rows) for every metric, 0 for one without rows, from the
+    per-date counts of the tables written."""
+    listed = written.sparkSession.createDataFrame([(name, 0) for name in names], "metric string, rows long")
+    return listed.unionByName(written.select("metric", "rows")).groupBy("metric").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def _lake_events(spark: SparkSession, lake: str, base: str) -> DataFrame:
+    """The lake's events.  Lines that are not one JSON object are left out;
+    ``<base>/_malformed_lines`` holds their number per source file."""
+    lines = read_event_files(spark, lake)
+    (lines.where(~F.col("is_event")).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
+     .write.mode("overwrite").parquet(f"{base.rstrip('/')}/_malformed_lines"))
+    return lines.where("is_event").drop("is_event", "corrupt_record")
 
 
 def wide_metrics(clean: DataFrame) -> dict[str, DataFrame]:
@@ -48,7 +60,8 @@ def wide_report(events: DataFrame, base: str, report_date: dt.date | None = None
     return (metric, rows)."""
     report_date = report_date or dt.date.today()
     clean = _materialize(p.clean_events(events), f"{base.rstrip('/')}/_clean_events")
-    return _row_counts(write_metric_tables(wide_metrics(clean), base, report_date))
+    metrics = wide_metrics(clean)
+    return _row_counts(write_metric_tables(metrics, base, report_date), metrics)
 
 
 def typed_metrics(page_views: DataFrame, product_views: DataFrame,
@@ -73,15 +86,15 @@ def typed_report(events: DataFrame, base: str, report_date: dt.date | None = Non
                 "clicks": p.clean_clicks, "searches": p.clean_searches, "cart_events": p.clean_cart_events}
     cleaned = {name: _materialize(fn(events), f"{root}/_clean_{name}") for name, fn in cleaners.items()}
     metrics = typed_metrics(cleaned["page_views"], cleaned["product_views"], cleaned["cart_events"])
-    return _row_counts(write_metric_tables(metrics, base, report_date))
+    return _row_counts(write_metric_tables(metrics, base, report_date), metrics)
 
 
 def run_wide_report(spark: SparkSession, lake: str, base: str, report_date: dt.date | None = None) -> DataFrame:
     """Batch job entry point: read the JSON lake at ``lake`` with the fixed
     event schema and export the wide report below ``base``."""
-    return wide_report(read_event_files(spark, lake).drop("corrupt_record"), base, report_date)
+    return wide_report(_lake_events(spark, lake, base), base, report_date)
 
 
 def run_typed_report(spark: SparkSession, lake: str, base: str, report_date: dt.date | None = None) -> DataFrame:
     """Notebook entry point: the typed report from the JSON lake at ``lake``."""
-    return typed_report(read_event_files(spark, lake).drop("corrupt_record"), base, report_date)
+    return typed_report(_lake_events(spark, lake, base), base, report_date)

@@ -15,9 +15,10 @@ def use_utc(spark: SparkSession) -> None:
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints: the cluster's
-    ``spark.checkpoint.dir`` when set, else the SQL warehouse folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    ``spark.checkpoint.dir`` when set, else ``/tmp`` of its default file
+    system."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return (root or spark._jsc.hadoopConfiguration().get("fs.defaultFS").rstrip("/") + "/tmp").rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

@@ -1,6 +1,6 @@
 """Line-mode reading of landed files straight from storage.
 
-``read_landed_files`` keeps each file whole in one row, which suits many small
+A landed-file table keeps each file whole in one row, which suits many small
 objects.  Here files are read line by line with Spark's splittable text
 source, so a file of any size is spread over many tasks, and exact line
 numbers are rebuilt from per-split counts:

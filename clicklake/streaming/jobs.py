@@ -162,8 +162,8 @@ def accepted_events(files: DataFrame) -> DataFrame:
     routed by the event's own UTC date and type; rows that cannot be routed
     land under the default (null) partition."""
     routed = v.route_quarantine(files).where(F.col("route") == "accepted")
-    ok = v.parsed_line(F.col("line"))["ok"]
-    cols = event_columns(F.col("line"), ok)[:-1]
+    routed = routed.withColumn("_p", v.parsed_line(F.col("line")))
+    cols = event_columns(F.col("line"), F.col("_p"))[:-1]
     events = routed.select(*cols, F.col("original_key").alias("file_key"), "line_no")
     ts = parse_instant("timestamp")
     return events.withColumns({

@@ -32,7 +32,7 @@ def _expected_value(rec, col):
         return (x, False) if ok else (None, True)
     if isinstance(x, str):
         return x, False
-    if isinstance(x, int) and not isinstance(x, bool):
+    if col == "session_id" and isinstance(x, int) and not isinstance(x, bool):
         return str(x), False
     return None, True
 
@@ -59,10 +59,8 @@ def test_read_events_jsonl_matches_brute_force(spark, sample):
             for c in EVENT_COLUMNS:
                 value, mismatch = _expected_value(rec, c)
                 bad |= mismatch
-                if not mismatch:
-                    assert row[c] == value, (c, line)
-            if not bad:
-                assert row.corrupt_record is None, line
+                assert row[c] == value, (c, line)
+            assert row.corrupt_record == (line if bad else None)
             checked += 1
     assert checked > 0 and len(got) == sum(1 for _ in got)
 
