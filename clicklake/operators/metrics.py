@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklake.functions.timestamps import utc_date
+from clicklake.operators.slices import carry_over, number_rows, slice_rows
 
 
 def _stack(df: DataFrame, names: list[str], key: str, value: str) -> DataFrame:
@@ -118,81 +119,11 @@ def product_gap_by_name(product_views: DataFrame, cart_events: DataFrame) -> Dat
             .orderBy(F.desc("gap"), F.asc("product_name")))
 
 
-# Largest session (in rows) whose window runs in one task; longer sessions
-# are split into event-time buckets of about half this size.
-HOT_SESSION_ROWS = 1_000_000
-
-
-def session_buckets(rows: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
-    """Add ``_hot`` and ``_bucket``: 0 for ordinary sessions; for a session with more than
-    ``hot_rows`` rows, the index of its event-time slice (null times first),
-    so windows over (session_id, _bucket) never hold a whole hot session.
-
-    Hot sessions are found with a partial aggregate; at most
-    rows / ``hot_rows`` of them exist, which bounds the broadcast table.
-    Slices follow time order, so rows tied on time share a slice."""
-    target = max(1, hot_rows // 2)
-    sizes = (rows.groupBy("session_id")
-             .agg(F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_t0"),
-                  F.max("timestamp").alias("_t1"))
-             .where(F.col("_n") > hot_rows))
-    span = F.unix_micros("_t1") - F.unix_micros("_t0") + 1
-    slices = F.ceil(F.col("_n") / F.lit(target))
-    hot = sizes.select(F.col("session_id").alias("_hot_session"), "_t0",
-                       F.greatest(F.lit(1), F.ceil(span / slices)).cast("long").alias("_width"))
-    joined = rows.join(F.broadcast(hot), rows["session_id"].eqNullSafe(hot["_hot_session"]), "left")
-    offset = F.unix_micros("timestamp") - F.unix_micros("_t0")
-    is_hot = F.col("_width").isNotNull()
-    bucket = (F.when(~is_hot, F.lit(0))
-              .when(F.col("timestamp").isNull(), F.lit(-1))
-              .otherwise(F.floor(offset / F.col("_width"))))
-    return (joined.withColumns({"_bucket": bucket.cast("long"), "_hot": is_hot})
-            .drop("_hot_session", "_t0", "_width"))
-
-
-def long_sessions(page_views: DataFrame, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
-    """Sessions with more than ``hot_rows`` page views (null session_id is
-    one session).  A partial aggregate; at most rows / ``hot_rows`` sessions
-    qualify, so the result is small enough to broadcast or test on the
-    driver.  Computed on raw page views it bounds the cleaned ones, since
-    cleaning only removes rows."""
-    return (page_views.groupBy("session_id").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > hot_rows).select("session_id"))
-
-
-def _visit_order():
-    return [F.asc_nulls_first("timestamp"), F.asc_nulls_first("page_url")]
-
-
-def number_visits(rows: DataFrame, hot_rows: int | None = HOT_SESSION_ROWS) -> DataFrame:
-    """Add ``rn``: each session's rows numbered from 1 by (timestamp,
-    page_url), nulls first; rows tied on both take consecutive numbers.
-
-    The window runs per (session, time slice); for split sessions each
-    slice's numbers are shifted by the rows of the earlier slices, taken
-    from a small per-slice count table.  ``hot_rows=None`` states that no
-    session is long and runs one plain window per session."""
-    if hot_rows is None:
-        w = Window.partitionBy("session_id").orderBy(*_visit_order())
-        return rows.withColumn("rn", F.row_number().over(w))
-    sliced = session_buckets(rows, hot_rows)
-    local = F.row_number().over(Window.partitionBy("session_id", "_bucket").orderBy(*_visit_order()))
-    counts = (sliced.where("_hot").groupBy("session_id", "_bucket")
-              .agg(F.count(F.lit(1)).alias("_c")))
-    before = Window.partitionBy("session_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col("session_id").alias("_s"), F.col("_bucket").alias("_b"),
-                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"))
-    numbered = sliced.withColumn("_local", local)
-    cond = numbered["session_id"].eqNullSafe(offsets["_s"]) & (numbered["_bucket"] == offsets["_b"])
-    out = numbered.join(F.broadcast(offsets), cond, "left")
-    rn = (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int")
-    return out.withColumn("rn", rn).select(*rows.columns, "rn")
-
-
-def sequence_page_views(page_views: DataFrame, hot_rows: int | None = HOT_SESSION_ROWS) -> DataFrame:
-    """Number each session's page views from 1 by (timestamp, page_url)."""
+def sequence_page_views(page_views: DataFrame, slices: int | None = None) -> DataFrame:
+    """Number each session's page views from 1 by (timestamp, page_url),
+    nulls first; rows tied on both take consecutive numbers."""
     rows = page_views.select("session_id", "user_id", "timestamp", "page_url", "page_type")
-    return number_visits(rows, hot_rows)
+    return number_rows(rows, ["session_id"], ["timestamp", "page_url"], slices)
 
 
 def session_paths(page_views: DataFrame) -> DataFrame:
@@ -212,52 +143,36 @@ def top_paths(paths: DataFrame, k: int = 10) -> DataFrame:
             .limit(k))
 
 
-def _fingerprint_part(hash_value: Column) -> Column:
-    return F.sum(hash_value.cast("decimal(38,0)"))
-
-
-def top_paths_of_views(page_views: DataFrame, k: int = 10, hot_rows: int = HOT_SESSION_ROWS) -> DataFrame:
+def top_paths_of_views(page_views: DataFrame, k: int = 10, slices: int | None = None) -> DataFrame:
     """The ``k`` most frequent whole paths: equal to
-    ``top_paths(session_paths(page_views))`` without building the path of a
-    very long session unless it ranks.
-
-    Paths longer than ``hot_rows`` can only equal each other, so sessions are
-    split by path length (a partial aggregate; the long ones are a bounded,
-    broadcast set).  Ordinary sessions group by their path arrays.  Long
-    sessions group by an order-sensitive fingerprint: two independent sums of
-    hashes of (position, URL) plus the length, over positions numbered in
-    event-time slices.  Arrays of long paths are built only for a
-    representative of each fingerprint whose count reaches the k-th count.
-
-    When no session is long (checked first; at most rows / ``hot_rows``
-    sessions can be) this is the plain path-array grouping, so the input is
-    best a written table that can be read twice."""
-    visits = page_views.where(F.col("page_url").isNotNull()).select("session_id", "timestamp", "page_url")
-    long = long_sessions(visits, hot_rows)
-    if long.isEmpty():
-        return top_paths(session_paths(page_views), k)
-    hot = long.select(F.col("session_id").alias("_hot_session"))
-    is_hot = page_views["session_id"].eqNullSafe(hot["_hot_session"])
-    ordinary = page_views.join(F.broadcast(hot), is_hot, "left_anti")
-    short = (session_paths(ordinary).groupBy("path").agg(F.count(F.lit(1)).alias("count")))
-    long_visits = visits.join(F.broadcast(hot), visits["session_id"].eqNullSafe(hot["_hot_session"]), "left_semi")
-    numbered = number_visits(long_visits, hot_rows)
-    prints = (numbered.groupBy("session_id")
-              .agg(_fingerprint_part(F.xxhash64("rn", "page_url")).alias("_f1"),
-                   _fingerprint_part(F.hash("page_url", "rn")).alias("_f2"), F.count(F.lit(1)).alias("_len"))
-              .groupBy("_f1", "_f2", "_len")
-              .agg(F.count(F.lit(1)).alias("count"),
-                   F.min(F.struct(F.col("session_id").isNotNull().alias("_known"), F.col("session_id")))
-                   .alias("_rep")))
-    counts = short.select("count").unionByName(prints.select("count"))
+    ``top_paths(session_paths(page_views))``, but a path is built only if it
+    ranks, and then once for all its sessions.
+
+    Each session is reduced to a fingerprint: its length and two sums of
+    hashes of (position, URL).  The sessions of the leading fingerprints are
+    then compared position by position; should two different paths ever share
+    a fingerprint, the job fails instead of counting them as one."""
+    visits = page_views.select("session_id", F.col("page_url").isNull().alias("_blank"), "timestamp", "page_url")
+    visits = number_rows(visits, ["session_id"], ["_blank", "timestamp", "page_url"], slices)
+
+    def total(*of: str) -> Column:
+        part = F.when(~F.col("_blank"), F.xxhash64(*of)).cast("decimal(38,0)")
+        return F.coalesce(F.sum(part), F.lit(0).cast("decimal(38,0)"))
+
+    sessions = (visits.groupBy("session_id")
+                .agg(F.count("page_url").alias("n"), total("rn", "page_url").alias("a"), total("page_url", "rn").alias("b"))
+                .select(F.col("session_id").alias("_session"), F.struct("n", "a", "b").alias("_print"))
+                .checkpoint())
+    counts = sessions.groupBy("_print").agg(F.count(F.lit(1)).alias("count"))
     kth = counts.orderBy(F.desc("count")).limit(k).agg(F.min("count")).scalar()
-    reps = prints.where(F.col("count") >= kth).select("count", F.col("_rep.session_id").alias("_rep_session"))
-    rep_visits = long_visits.join(F.broadcast(reps),
-                                  long_visits["session_id"].eqNullSafe(reps["_rep_session"]), "inner")
-    long_paths = (rep_visits.groupBy("_rep_session", "count")
-                  .agg(F.array_sort(F.collect_list(F.struct("timestamp", "page_url"))).alias("_v"))
-                  .select(F.col("_v.page_url").alias("path"), "count"))
-    return (short.where(F.col("count") >= kth).unionByName(long_paths)
+    leading = sessions.join(counts.where(F.col("count") >= kth), "_print")
+    differs = F.raise_error(F.lit("two different paths share a fingerprint")).cast("string")
+    steps = (visits.join(leading, visits["session_id"].eqNullSafe(leading["_session"]))
+             .groupBy("_print", "count", "rn").agg(F.min("page_url").alias("_low"), F.max("page_url").alias("_high"))
+             .withColumn("_url", F.when(F.col("_low") != F.col("_high"), differs).otherwise(F.col("_low"))))
+    step = F.when(F.col("_url").isNotNull(), F.struct("rn", "_url"))
+    return (steps.groupBy("_print", "count").agg(F.array_sort(F.collect_list(step)).alias("_steps"))
+            .select(F.col("_steps._url").alias("path"), "count")
             .orderBy(F.desc("count"), F.asc("path")).limit(k))
 
 
@@ -275,31 +190,15 @@ def time_anomalies(page_views: DataFrame, threshold: float = 3.0) -> DataFrame:
                     "time_on_page_seconds", "time_z", "source_file"))
 
 
-def page_transitions(page_views: DataFrame, hot_rows: int | None = HOT_SESSION_ROWS) -> DataFrame:
+def page_transitions(page_views: DataFrame, slices: int | None = None) -> DataFrame:
     """Counts of consecutive (from_page, to_page) moves within sessions, in
-    the same order as ``session_paths``; self-moves included.
-
-    Moves inside a (session, time slice) come from a running window; for
-    split sessions the moves across slice borders come from a small table
-    of each slice's first and last page.  ``hot_rows=None`` states that no
-    session is long and runs one plain window per session."""
-    if hot_rows is None:
-        visits = page_views.where(F.col("page_url").isNotNull())
-        w = Window.partitionBy("session_id").orderBy(*_visit_order())
-        moves = visits.select(F.col("page_url").alias("from_page"), F.lead("page_url").over(w).alias("to_page"))
-        return (moves.where(F.col("to_page").isNotNull())
-                .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
-    visits = session_buckets(page_views.where(F.col("page_url").isNotNull())
-                             .select("session_id", "timestamp", "page_url"), hot_rows)
-    w = Window.partitionBy("session_id", "_bucket").orderBy(*_visit_order())
-    inner = visits.select(F.col("page_url").alias("from_page"), F.lead("page_url").over(w).alias("to_page"))
-    ends = (visits.where("_hot").groupBy("session_id", "_bucket")
-            .agg(F.min(F.struct("timestamp", "page_url")).alias("_first"),
-                 F.max(F.struct("timestamp", "page_url")).alias("_last")))
-    nxt = Window.partitionBy("session_id").orderBy("_bucket")
-    borders = ends.select(F.col("_last.page_url").alias("from_page"),
-                          F.lead(F.col("_first.page_url")).over(nxt).alias("to_page"))
-    return (inner.unionByName(borders).where(F.col("to_page").isNotNull())
+    the same order as ``session_paths``; self-moves included."""
+    visits = page_views.where(F.col("page_url").isNotNull()).select("session_id", "timestamp", "page_url")
+    keys, order = ["session_id"], ["timestamp", "page_url"]
+    visits = carry_over(slice_rows(visits, keys, order, slices), keys, F.max(F.struct(*order)), F.last)
+    before = F.lag("page_url").over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    return (visits.select(F.coalesce(before, "_carried.page_url").alias("from_page"), F.col("page_url").alias("to_page"))
+            .where(F.col("from_page").isNotNull())
             .groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
 
 

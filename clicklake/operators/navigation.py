@@ -2,66 +2,59 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklake.session import ensure_checkpoint_dir
+from clicklake.session import ensure_checkpoint_dir, work_folder
 
 DAMPING = 0.85
 
 
+def _bucketed_edges(transitions: DataFrame) -> DataFrame:
+    """(src, dst, w): each page's moves as shares of its outgoing moves, in a
+    table bucketed by source page, so that no step shuffles the edges."""
+    spark = transitions.sparkSession
+    out = transitions.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
+    edges = transitions.join(out, "from_page").select(
+        F.col("from_page").alias("src"), F.col("to_page").alias("dst"), (F.col("transitions") / F.col("_out")).alias("w"))
+    name = f"navigation_edges_{uuid.uuid4().hex}"
+    (edges.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "src")
+     .option("path", work_folder(spark, "navigation_edges")).saveAsTable(name))
+    return spark.table(name)
+
+
 def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_tol: float = 1e-5,
                          max_iter: int = 400, steps_per_checkpoint: int = 10) -> DataFrame:
     """PageRank of the page-transition graph weighted by transition counts.
 
     Nodes are all pages in any transition; a page without successors spreads
-    its rank evenly over all pages.  That spreading goes through a virtual
-    collector node (page null): pages without successors send it their rank,
-    and it passes the total on evenly one step later.  The fixed point is the
-    same, and each step reads the rank table once (one join with the edge
-    table, partitioned by source page, and one aggregation), so several steps
-    run per job and the plan grows linearly.  Every ``steps_per_checkpoint``
-    steps the ranks are written as a reliable checkpoint in the cluster's
-    checkpoint folder, cutting lineage; iteration stops when ranks move less
-    than ``rel_tol`` of the smallest possible rank over one block of steps."""
-    spark = transitions.sparkSession
-    ensure_checkpoint_dir(spark)
-    out_w = transitions.groupBy("from_page").agg(F.sum("transitions").alias("_out"))
+    its rank evenly over all pages.  That even share raises every page's base
+    alike, so it only scales the fixed point: the steps leave it out, and the
+    ranks are scaled to sum to 1 at the end.
+
+    Every ``steps_per_checkpoint`` steps the ranks are written as a checkpoint,
+    cutting lineage.  Iteration stops when no rank moves by ``rel_tol`` of the
+    smallest possible rank over one block of steps; ranks that still move
+    after ``max_iter`` steps raise an ``ArithmeticError``."""
+    ensure_checkpoint_dir(transitions.sparkSession)
+    transitions = transitions.checkpoint()
+    edges = _bucketed_edges(transitions)
     nodes = (transitions.select(F.col("from_page").alias("page"))
-             .union(transitions.select(F.col("to_page").alias("page"))).distinct()
-             .join(out_w.select(F.col("from_page").alias("page"), F.lit(True).alias("has_out")), "page", "left")
-             .select("page", F.col("has_out").isNotNull().alias("has_out"))
-             .checkpoint())
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("page").alias("page_url"), F.lit(0.0).alias("rank"))
-    hub = F.lit(None).cast("string")
-    edges = (transitions.join(out_w, "from_page")
-             .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"),
-                     (F.col("transitions") / F.col("_out")).alias("w"))
-             .unionByName(nodes.where(~F.col("has_out")).select(F.col("page").alias("src"), hub.alias("dst"),
-                                                                F.lit(1.0).alias("w")))
-             .unionByName(nodes.select(hub.alias("src"), F.col("page").alias("dst"), F.lit(1.0 / n).alias("w")))
-             .repartition("src").checkpoint())
-    targets = (nodes.select("page", F.lit((1 - damping) / n).alias("base"), F.lit(damping).alias("factor"))
-               .unionByName(spark.range(1).select(hub.alias("page"), F.lit(0.0).alias("base"),
-                                                  F.lit(1.0).alias("factor")))
-               .checkpoint())
-    ranks = targets.select("page", F.when(F.col("page").isNull(), F.lit(0.0))
-                           .otherwise(F.lit(1.0 / n)).alias("rank")).checkpoint()
-    tol = rel_tol * (1 - damping) / n
-    previous = ranks
+             .union(transitions.select("to_page")).distinct().checkpoint())
+    ranks = previous = nodes.withColumn("rank", F.lit(1.0))
     for step in range(1, max_iter + 1):
-        flow = (ranks.join(edges, ranks["page"].eqNullSafe(edges["src"]))
-                .groupBy(F.col("dst")).agg(F.sum(F.col("rank") * F.col("w")).alias("inflow")))
-        ranks = (targets.join(flow, targets["page"].eqNullSafe(flow["dst"]), "left")
-                 .select("page", (F.col("base") + F.col("factor") * F.coalesce("inflow", F.lit(0.0))).alias("rank")))
-        if step % steps_per_checkpoint == 0 or step == max_iter:
+        inflow = (ranks.join(edges, ranks["page"] == edges["src"])
+                  .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("_inflow")))
+        ranks = (nodes.join(inflow, "page", "left")
+                 .select("page", (1 + damping * F.coalesce("_inflow", F.lit(0.0))).alias("rank")))
+        if step % steps_per_checkpoint == 0:
             ranks = ranks.checkpoint()
-            moved = (ranks.alias("a").join(previous.alias("b"), F.col("a.page").eqNullSafe(F.col("b.page")))
-                     .where(F.col("a.page").isNotNull())
-                     .agg(F.max(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
+            moved = (ranks.join(previous.withColumnRenamed("rank", "_before"), "page")
+                     .agg(F.max(F.abs(F.col("rank") - F.col("_before")))).first()[0])
+            if moved is None or moved < rel_tol:
+                total = ranks.agg(F.sum("rank")).scalar()
+                return ranks.select(F.col("page").alias("page_url"), (F.col("rank") / total).alias("rank"))
             previous = ranks
-            if moved is not None and moved < tol:
-                break
-    return ranks.where(F.col("page").isNotNull()).select(F.col("page").alias("page_url"), "rank")
+    raise ArithmeticError(f"page ranks still move after {max_iter} steps")

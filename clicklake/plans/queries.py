@@ -45,33 +45,9 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return p.page_views_of(_clean(spark, data_dir))
-
-
-def _has_long_sessions(spark: SparkSession, data_dir: str) -> bool:
-    """Whether any session may exceed the single-task window size, judged
-    from the raw page views (three pruned columns, filter pushed to the
-    scan); cleaning only removes rows, so this bounds the cleaned sessions."""
-    raw = _events(spark, data_dir).where(
-        (F.col("event_type") == "page_view") & F.col("page_url").isNotNull()).select("session_id")
-    return not m.long_sessions(raw).isEmpty()
-
-
-def _long_groups(rows: DataFrame, keys: list[str]) -> bool:
-    """Whether any key of ``rows`` holds more rows than one task should
-    window over (a partial aggregate; the answer is one bounded row)."""
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return not counts.where(F.col("_n") > cm.HOT_GROUP_ROWS).isEmpty()
-
-
-def _written_page_views(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """Cleaned page views written once to a table in the shared work folder,
-    for jobs that read them in several passes (splitting long sessions,
-    fingerprints, iterations): every pass reads the table instead of
-    repeating the cleaning."""
-    path = work_folder(spark, job) + "/page_views"
-    _page_views(spark, data_dir).write.parquet(path)
-    return spark.read.parquet(path)
+    """Cleaned page views.  Other events are left out before cleaning: the
+    time statistics are those of page views, so one pass finds both."""
+    return p.clean_events(p.page_views_of(_events(spark, data_dir))).drop("price_norm")
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,9 +184,7 @@ def product_gap_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    if not _has_long_sessions(spark, data_dir):
-        return m.sequence_page_views(_page_views(spark, data_dir), hot_rows=None)
-    return m.sequence_page_views(_written_page_views(spark, data_dir, "sequence_page_views"))
+    return m.sequence_page_views(_page_views(spark, data_dir))
 
 
 def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,9 +192,7 @@ def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    if not _has_long_sessions(spark, data_dir):
-        return m.top_paths(m.session_paths(_page_views(spark, data_dir)))
-    return m.top_paths_of_views(_written_page_views(spark, data_dir, "top_paths"))
+    return m.top_paths_of_views(_page_views(spark, data_dir))
 
 
 def device_country_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,13 +204,11 @@ def time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    if not _has_long_sessions(spark, data_dir):
-        return m.page_transitions(_page_views(spark, data_dir), hot_rows=None)
-    return m.page_transitions(_written_page_views(spark, data_dir, "page_transitions"))
+    return m.page_transitions(_page_views(spark, data_dir))
 
 
 def navigation_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nav.navigation_page_rank(m.page_transitions(_written_page_views(spark, data_dir, "navigation_page_rank")))
+    return nav.navigation_page_rank(m.page_transitions(_page_views(spark, data_dir)))
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,21 +290,11 @@ def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Raw cart rows and log rows per (user, product) bound the cleaned ones.
-    keys = ["user_id", "product_id"]
-    raw = (_events(spark, data_dir).where(F.col("event_type") == "cart_event").select(*keys)
-           .unionByName(t.transactions(spark, data_dir).select(*keys)))
-    hot_rows = cm.HOT_GROUP_ROWS if _long_groups(raw, keys) else None
-    return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir),
-                                   _clean(spark, data_dir), hot_rows=hot_rows)
+    return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir), _clean(spark, data_dir))
 
 
 def cart_after_view_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Raw view and cart rows per (session, product) bound the cleaned ones.
-    keys = ["session_id", "product_id"]
-    raw = _events(spark, data_dir).where(F.col("event_type").isin("product_view", "cart_event")).select(*keys)
-    hot_rows = cm.HOT_GROUP_ROWS if _long_groups(raw, keys) else None
-    return cm.cart_after_view_delay(_clean(spark, data_dir), hot_rows=hot_rows)
+    return cm.cart_after_view_delay(_clean(spark, data_dir))
 
 
 # ---------------------------------------------------------- landing ----

@@ -3,6 +3,7 @@ stated error bounds, held-out accuracy, round trips and invariants."""
 
 import datetime as dt
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from clicklake.operators import metrics as m
 from clicklake.operators import navigation as nav
 from clicklake.operators import profiles as p
 from clicklake.operators import segments as seg
+from clicklake.operators.slices import slice_rows
 from clicklake.plans import reports
 from clicklake.sources import tables
 from tests.conftest import data_root
@@ -184,39 +186,69 @@ def test_metrics_ignore_partitioning(spark, parts):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-@pytest.mark.parametrize("hot_rows", [3, 40])
-def test_split_hot_sessions_give_the_same_results(spark, hot_rows):
-    pv = p.page_views_of(p.clean_events(_sample(spark, "odd")))
-    # With a tiny threshold most sessions are split into time slices.
-    for fn in (m.sequence_page_views, m.page_transitions):
-        plain, split = fn(pv), fn(pv, hot_rows=hot_rows)
-        if fn is m.sequence_page_views:
-            key = ["session_id", "timestamp", "page_url", "rn"]
-            plain, split = plain.select(*key), split.select(*key)
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    buckets = m.session_buckets(pv.select("session_id", "timestamp"), hot_rows)
-    assert buckets.groupBy("session_id", "_bucket").count().where(f"count > {hot_rows}").count() <= \
-        buckets.where("timestamp IS NULL").select("session_id").distinct().count() + \
-        buckets.groupBy("session_id", "timestamp").count().where(f"count > {hot_rows // 2}").count()
-
-
-@pytest.mark.parametrize("sample,k,hot_rows", [("odd", 10, 1_000_000), ("odd", 3, 4), ("sf0.001", 25, 1_000_000)])
-def test_top_paths_from_fingerprints_equal_built_paths(spark, sample, k, hot_rows):
-    pv = p.page_views_of(p.clean_events(_sample(spark, sample)))
+def _one_long_session(spark):
+    """Page views made up for the test: one session of 600 views within ten
+    minutes, one view of it dated 1971, some without time or page, and short
+    sessions beside it."""
+    at = dt.datetime(2021, 5, 1)
+    rows = [("long", at + dt.timedelta(seconds=i), f"/p{i % 7}") for i in range(600)]
+    rows += [("long", dt.datetime(1971, 1, 1), "/old")] + [("long", None, f"/n{i}") for i in range(40)]
+    rows += [("long", at + dt.timedelta(seconds=i), None) for i in range(40)]
+    rows += [(s, at + dt.timedelta(seconds=i), f"/p{i}") for s in ("a", "b", "z", None) for i in range(3)]
+    rows += [("blank", at, None), ("same", at, "/p1"), ("same", at, "/p1"), ("same", at, "/p0")]
+    return (spark.createDataFrame(rows, "session_id string, timestamp timestamp, page_url string")
+            .withColumns({"user_id": F.lit("u"), "page_type": F.lit("home")}))
+
+
+def _paths_by_hand(rows):
+    sessions = {}
+    for r in rows:
+        sessions.setdefault(r.session_id, []).append((r.timestamp or dt.datetime.min, r.page_url or ""))
+    return {s: sorted(v) for s, v in sessions.items()}
+
+
+@pytest.mark.parametrize("slices", [None, 1, 30])
+def test_long_sessions_are_numbered_across_slices(spark, slices):
+    views = _one_long_session(spark)
+    visits = _paths_by_hand(views.collect())
+    got = {}
+    for r in m.sequence_page_views(views, slices).collect():
+        got.setdefault(r.session_id, []).append((r.rn, (r.timestamp or dt.datetime.min, r.page_url or "")))
+    assert {s: sorted(v) for s, v in got.items()} == {s: list(enumerate(v, 1)) for s, v in visits.items()}
+    moves = Counter()
+    for v in visits.values():
+        path = [url for _, url in v if url]
+        moves.update(zip(path, path[1:]))
+    assert {(r.from_page, r.to_page): r.transitions for r in m.page_transitions(views, slices).collect()} == moves
+
+
+def test_a_long_session_spreads_over_slices(spark):
+    rows = slice_rows(_one_long_session(spark), ["session_id"], ["timestamp", "page_url"], 30)
+    assert rows.groupBy("_slice").count().agg(F.max("count")).first()[0] < 120
+
+
+@pytest.mark.parametrize("sample,k,slices", [("odd", 10, None), ("odd", 3, 40), ("sf0.001", 25, 20), ("long", 4, 30)])
+def test_top_paths_from_fingerprints_equal_built_paths(spark, sample, k, slices):
+    pv = _one_long_session(spark) if sample == "long" else p.page_views_of(p.clean_events(_sample(spark, sample)))
     want = m.top_paths(m.session_paths(pv), k).collect()
-    got = m.top_paths_of_views(pv, k, hot_rows).collect()
+    got = m.top_paths_of_views(pv, k, slices).collect()
     assert [(list(r.path), r["count"]) for r in got] == [(list(r.path), r["count"]) for r in want]
 
 
-@pytest.mark.parametrize("hot_rows", [2, 5])
-def test_split_match_groups_give_the_same_results(spark, hot_rows):
-    data = str(data_root() / "odd")
-    clean = p.clean_events(_sample(spark, "odd"))
-    txns = tables.transactions(spark, data)
-    current = cm.transaction_current_status(txns)
-    # Tiny thresholds split most (user, product) and (session, product) groups.
-    pairs = [(cm.cart_after_view_delay(clean, hot_rows=None), cm.cart_after_view_delay(clean, hot_rows=hot_rows)),
-             (cm.purchase_attribution(current, txns, clean, hot_rows=None),
-              cm.purchase_attribution(current, txns, clean, hot_rows=hot_rows))]
-    for plain, split in pairs:
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+@pytest.mark.parametrize("slices", [None, 25])
+def test_latest_match_is_found_in_earlier_slices(spark, slices):
+    at = dt.datetime(2021, 5, 1)
+    when = lambda i: at + dt.timedelta(seconds=i)
+    right = [("a", when(i), i) for i in (0, 5, 300)] + [("b", when(7), 7)]
+    left = [("a", when(i), i) for i in range(-3, 500)] + [("b", when(i), i) for i in range(20)] + [("c", at, 0)]
+    got = cm.asof_latest(spark.createDataFrame(left, "k string, t timestamp, i int"),
+                         spark.createDataFrame(right, "k string, t timestamp, j int"), ["k"], slices).collect()
+    want = {(k, i): max((j for r, _, j in right if r == k and j <= i), default=None) for k, _, i in left}
+    assert {(r.k, r.i): r._match and r._match.j for r in got} == want and len(got) == len(left)
+
+
+def test_page_rank_that_does_not_settle_is_an_error(spark):
+    moves = spark.createDataFrame([("a", "b", 1), ("b", "c", 1)], "from_page string, to_page string, transitions long")
+    with pytest.raises(ArithmeticError):
+        nav.navigation_page_rank(moves, max_iter=1)
+    assert nav.navigation_page_rank(moves.limit(0)).count() == 0
