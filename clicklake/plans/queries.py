@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from clicklake.contract import WIDE_DEFAULTS
 from clicklake.operators import cleaning as c
 from clicklake.operators import commerce as cm
+from clicklake.operators import journeys as j
 from clicklake.operators import metrics as m
 from clicklake.operators import navigation as nav
 from clicklake.operators import profiles as p
 from clicklake.operators import segments as seg
 from clicklake.operators import validation as v
 from clicklake.plans import reports
+from clicklake.plans import daily_kpis as kpis
+from clicklake.plans import landing
 from clicklake.plans.landing import run_landing_gate, write_routed
 from clicklake.streaming import jobs as st
-from clicklake.session import use_utc, work_folder
+from clicklake.session import ensure_checkpoint_dir, use_utc, work_folder
 from clicklake.sources import events as ev
 from clicklake.sources import tables as t
 from clicklake.sources.metric_tables import write_metric_tables as _write_metric_tables
@@ -269,6 +272,35 @@ def purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
                                    t.transactions(spark, data_dir))
 
 
+# ------------------------------------------------------------ journeys ----
+
+def session_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return j.write_session_windows(_clean(spark, data_dir), work_folder(spark, "session_time_windows"))
+
+
+def search_to_product_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return j.search_to_product_view(p.clean_searches(_events(spark, data_dir)), _clean(spark, data_dir))
+
+
+def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return j.referrer_conversion(p.clean_page_views(_events(spark, data_dir)), _clean(spark, data_dir),
+                                 purchase_attribution(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return j.user_retention(_clean(spark, data_dir))
+
+
+def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures, brought up to date by one run per year of lake files."""
+    return kpis.refresh_by_year(_events(spark, data_dir), work_folder(spark, "daily_kpis"))
+
+
+def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    sent = c.dedupe_events(p.page_views_of(_events(spark, data_dir)))
+    return j.write_without_crawlers(sent, _page_views(spark, data_dir), work_folder(spark, "crawler_sessions"))
+
+
 # ------------------------------------------------------------ commerce ----
 
 def transaction_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,6 +325,15 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir), _clean(spark, data_dir))
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cm.abandoned_carts(_clean(spark, data_dir), _current(spark, data_dir), t.transactions(spark, data_dir))
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return cm.daily_sales(t.transactions(spark, data_dir), t.products(spark, data_dir))
+
+
 def cart_after_view_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.cart_after_view_delay(_clean(spark, data_dir))
 
@@ -363,6 +404,11 @@ def landing_gate_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_landing_gate(t.arrival_notices(spark, data_dir), _landed(spark, data_dir), out)
 
 
+def landing_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return landing.landing_to_report(_landed(spark, data_dir), work_folder(spark, "landing_to_report"), DEFAULT_REPORT_DATE)
+
+
 # ------------------------------------------------------------ sources ----
 
 def read_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,16 @@ def wide_metrics(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def metrics_of_events(events: DataFrame, base: str) -> dict[str, DataFrame]:
+    """``wide_metrics`` of raw events, cleaned once and kept below ``base``."""
+    return wide_metrics(_materialize(p.clean_events(events), f"{base.rstrip('/')}/_clean_events"))
+
+
 def wide_report(events: DataFrame, base: str, report_date: dt.date | None = None) -> DataFrame:
     """Clean ``events`` once, export the seven metrics below ``base`` and
     return (metric, rows)."""
     report_date = report_date or dt.date.today()
-    clean = _materialize(p.clean_events(events), f"{base.rstrip('/')}/_clean_events")
-    metrics = wide_metrics(clean)
+    metrics = metrics_of_events(events, base)
     return _row_counts(write_metric_tables(metrics, base, report_date), metrics)
 
 

@@ -398,3 +398,74 @@ o AS (SELECT session_id, referrer,
 SELECT referrer, count(*) AS sessions, count(*) FILTER (WHERE pv = 1) AS bounces,
        (count(*) FILTER (WHERE pv = 1)) / count(*) AS bounce_rate, avg(pv) AS avg_page_views
 FROM o WHERE rn = 1 GROUP BY referrer"""
+
+SESSION_TIME_WINDOWS = f"""WITH {CLEAN_EVENTS_CTE},
+e AS (SELECT *, lag(timestamp) OVER (PARTITION BY user_id ORDER BY timestamp) AS before
+      FROM clean_events WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR timestamp - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY timestamp) AS number FROM e)
+SELECT user_id, min(timestamp) AS start_time, max(timestamp) AS end_time, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       COALESCE(list_sort(list(DISTINCT session_id) FILTER (WHERE session_id IS NOT NULL)), []) AS session_ids
+FROM n GROUP BY user_id, number"""
+
+SEARCH_TO_PRODUCT_VIEW = f"""WITH {CLEAN_EVENTS_CTE}, cs AS ({CLEAN_SEARCHES}),
+f AS (SELECT query, EXISTS (SELECT 1 FROM clean_events e WHERE e.event_type = 'product_view'
+                            AND e.session_id = cs.session_id AND e.timestamp > cs.timestamp) AS followed FROM cs)
+SELECT query, count(*) AS searches, count(*) FILTER (WHERE followed) AS followed,
+       (count(*) FILTER (WHERE followed)) / count(*) AS follow_rate FROM f GROUP BY query"""
+
+REFERRER_CONVERSION = f"""WITH {_CLEAN_PV_CTE}, {CLEAN_EVENTS_CTE}, attributed AS ({PURCHASE_ATTRIBUTION}),
+o AS (SELECT session_id, referrer,
+             row_number() OVER (PARTITION BY session_id ORDER BY timestamp ASC NULLS FIRST,
+                                page_url ASC NULLS FIRST, referrer ASC NULLS FIRST) AS rn
+      FROM cpv WHERE session_id IS NOT NULL),
+s AS (SELECT referrer,
+             session_id IN (SELECT session_id FROM clean_events
+                            WHERE event_type = 'product_view' AND session_id IS NOT NULL) AS viewed,
+             session_id IN (SELECT session_id FROM clean_events WHERE event_type = 'cart_event' AND action = 'add'
+                            AND session_id IS NOT NULL) AS added,
+             session_id IN (SELECT session_id FROM attributed WHERE session_id IS NOT NULL) AS bought
+      FROM o WHERE rn = 1)
+SELECT referrer, count(*) AS sessions, count(*) FILTER (WHERE viewed) AS product_view_sessions,
+       count(*) FILTER (WHERE added) AS cart_add_sessions, count(*) FILTER (WHERE bought) AS purchase_sessions,
+       (count(*) FILTER (WHERE bought)) / count(*) AS purchase_rate FROM s GROUP BY referrer"""
+
+USER_RETENTION = f"""WITH {CLEAN_EVENTS_CTE},
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timestamp) AS DATE) AS month FROM clean_events
+      WHERE user_id IS NOT NULL AND timestamp IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort_month FROM a GROUP BY user_id),
+z AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       count(*) AS active_users, any_value(cohort_users) AS cohort_users,
+       count(*) / any_value(cohort_users) AS retention
+FROM a JOIN c USING (user_id) JOIN z USING (cohort_month) GROUP BY 1, 2"""
+
+ABANDONED_CARTS = f"""WITH {CLEAN_EVENTS_CTE}, {_STATUS_CTE},
+r AS (SELECT user_id, session_id, product_id, timestamp, action,
+             row_number() OVER (PARTITION BY user_id, session_id, product_id
+                                ORDER BY timestamp DESC, action DESC) AS rn
+      FROM clean_events WHERE event_type = 'cart_event' AND action IN ('add', 'remove') AND user_id IS NOT NULL
+       AND session_id IS NOT NULL AND product_id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT user_id, session_id, product_id, timestamp AS added_at FROM r
+WHERE rn = 1 AND action = 'add' AND NOT EXISTS (
+  SELECT 1 FROM log JOIN current USING (transaction_id)
+  WHERE log.status = 'completed' AND log.product_id = r.product_id AND current.user_id = r.user_id
+    AND log.timestamp >= r.timestamp AND log.timestamp <= r.timestamp + INTERVAL 24 HOUR)"""
+
+DAILY_SALES = f"""WITH {_STATUS_CTE},
+s AS (SELECT transaction_id, status, CAST(min(timestamp) AS DATE) AS sales_date FROM log
+      WHERE status IN ('completed', 'refunded') GROUP BY 1, 2),
+j AS (SELECT s.sales_date, s.status, p.price, COALESCE(lower(trim(p.category, ' ')), 'unknown') AS category
+      FROM s JOIN current USING (transaction_id) LEFT JOIN products p ON p.product_id = current.product_id)
+SELECT sales_date, category, count(*) FILTER (WHERE status = 'completed') AS purchases,
+       count(*) FILTER (WHERE status = 'refunded') AS refunds,
+       COALESCE(sum(price) FILTER (WHERE status = 'completed'), 0) AS sales_value,
+       COALESCE(sum(price) FILTER (WHERE status = 'refunded'), 0) AS refund_value,
+       count(*) FILTER (WHERE price IS NULL) AS unpriced FROM j GROUP BY 1, 2"""
+
+INCREMENTAL_DAILY_KPIS = f"""WITH x AS (
+  SELECT *, {_FILE_DATE} AS file_date, CAST({_TS} AS DATE) AS event_date FROM (SELECT DISTINCT * FROM web_events))
+SELECT event_date, count(*) AS events, count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions, max(file_date) AS refreshed_by
+FROM x WHERE event_date IS NOT NULL GROUP BY event_date"""
