@@ -68,10 +68,5 @@ UPPER_TEXT_COLUMNS = ("country",)
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July",
                "August", "September", "October", "November", "December")
 
-# Ordered per-line validation outcomes (first failure wins).
-ERROR_CODES = ("invalid_json", "unknown_type", "missing_fields", "bad_time",
-               "negative_time", "bad_device", "bad_page_type", "bad_action",
-               "bad_price", "negative_price")
-
 # Longest file-level error message kept in a verdict.
 MAX_ERROR_CHARS = 256

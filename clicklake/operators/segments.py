@@ -24,10 +24,6 @@ def split_late_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(~late_flag), late
 
 
-def late_events(events: DataFrame) -> DataFrame:
-    return split_late_events(events)[1]
-
-
 def write_late_split(events: DataFrame, out: str) -> DataFrame:
     """Write late rows to ``<out>/late`` and on-time rows to ``<out>/on_time``
     (Parquet); return the late rows read back."""

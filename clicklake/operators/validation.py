@@ -385,12 +385,3 @@ def first_notices(manifest: DataFrame) -> DataFrame:
     return (manifest.groupBy("key")
             .agg(F.min(F.struct("notice_id", "record_no", "size")).alias("_first"))
             .select("key", F.col("_first.size").alias("size")))
-
-
-def landing_gate(manifest: DataFrame, landed: DataFrame) -> DataFrame:
-    """Verdicts of the landed files named by the manifest, each key checked
-    once, with the size of its earliest notice record."""
-    first = first_notices(manifest)
-    notified = landed.join(first.select(F.col("key").alias("file_key")), "file_key", "left_semi")
-    verdicts = file_verdicts(notified)
-    return first.join(verdicts.drop("size"), "key", "inner").select("key", "size", "valid", "error")

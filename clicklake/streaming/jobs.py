@@ -157,14 +157,13 @@ def ingress_totals(spark: SparkSession, out: str) -> DataFrame:
 LAKE_FIELDS = EVENT_COLUMNS + ("file_key", "line_no")
 
 
-def accepted_events(files: DataFrame) -> DataFrame:
-    """Event rows (with file_key and line_no) of the lines of accepted files,
-    routed by the event's own UTC date and type; rows that cannot be routed
-    land under the default (null) partition."""
-    routed = v.route_quarantine(files).where(F.col("route") == "accepted")
-    routed = routed.withColumn("_p", v.parsed_line(F.col("line")))
+def accepted_events(checked: DataFrame) -> DataFrame:
+    """Event rows (with file_key and line_no) of the lines of accepted files
+    in a ``validated_files`` table, routed by the event's own UTC date and
+    type; rows that cannot be routed land under the default (null) partition."""
+    lines = v.route_validated(checked.where("valid")).withColumn("_p", v.parsed_line(F.col("line")))
     cols = event_columns(F.col("line"), F.col("_p"))[:-1]
-    events = routed.select(*cols, F.col("original_key").alias("file_key"), "line_no")
+    events = lines.select(*cols, F.col("original_key").alias("file_key"), "line_no")
     ts = parse_instant("timestamp")
     return events.withColumns({
         "year": F.year(ts),
@@ -172,23 +171,36 @@ def accepted_events(files: DataFrame) -> DataFrame:
         "day": F.dayofmonth(ts)})
 
 
+def _append(rows: DataFrame, form: str, path: str, checkpoint: str, once: bool, *by: str) -> StreamingQuery:
+    """Start appending a stream to files; the sink's commit log makes every
+    batch land exactly once across stops and restarts."""
+    writer = (rows.writeStream.format(form).partitionBy(*by).outputMode("append")
+              .option("path", path).option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")).start()
+
+
 def stream_clean_to_lake(files: DataFrame, lake: str, quarantine: str, checkpoint: str,
                          once: bool = True) -> list[StreamingQuery]:
     """Turn accepted landed lines into JSON-lines events appended to the lake
     (``year=/month=/day=/event_type=``), and write rejected files' lines to
-    ``quarantine``.  Both use the file sink, whose commit log makes every
-    batch land exactly once across stops and restarts."""
-    events = accepted_events(files)
-    record = F.to_json(F.struct(*[F.col(c) for c in LAKE_FIELDS]))
-    lake_rows = events.select(record.alias("value"), "year", "month", "day", "event_type")
-    q1 = (lake_rows.writeStream.format("text").partitionBy("year", "month", "day", "event_type")
-          .option("path", lake).option("checkpointLocation", f"{checkpoint}/lake").outputMode("append"))
-    bad = v.route_quarantine(files).where(F.col("route") == "quarantined")
-    q2 = (bad.writeStream.format("parquet").option("path", quarantine)
-          .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append"))
+    ``quarantine``.
+
+    Each file is validated once, into ``<checkpoint>/checked_files``; two
+    further streams read that table.  With ``once`` they start when all
+    available files are checked."""
+    spark, stored = files.sparkSession, f"{checkpoint}/checked_files"
+    checked = v.validated_files(files)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(stored)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    check = _append(checked, "parquet", stored, f"{checkpoint}/check", once)
     if once:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    return [q1.start(), q2.start()]
+        check.awaitTermination()
+    source = spark.readStream.schema(checked.schema).parquet(stored)
+    record = F.to_json(F.struct(*[F.col(c) for c in LAKE_FIELDS]))
+    routes = ["year", "month", "day", "event_type"]
+    return [check,
+            _append(accepted_events(source).select(record.alias("value"), *routes), "text", lake, f"{checkpoint}/lake", once, *routes),
+            _append(v.route_validated(source.where(~F.col("valid"))), "parquet", quarantine, f"{checkpoint}/quarantine", once)]
 
 
 def read_lake_events(spark: SparkSession, lake: str) -> DataFrame:

@@ -170,11 +170,13 @@ def test_ingest_stream_equals_batch_after_restart(spark):
 def test_stream_clean_to_lake(spark):
     landed = tables.landed_files(spark, str(data_root() / "odd"))
     folder = _folder() + "/landing"
-    landed.repartition(3).write.parquet(folder)
     work = _folder()
-    stream = st.folder_stream(spark, folder, landed.schema, max_files_per_trigger=1)
-    st.await_all(st.stream_clean_to_lake(stream, f"{work}/lake", f"{work}/q", f"{work}/ck"))
-    st.await_all(st.stream_clean_to_lake(stream, f"{work}/lake", f"{work}/q", f"{work}/ck"))
+    # The stream stops after the first files and goes on when more have landed.
+    for part in (0, 1):
+        landed.where(F.pmod(F.xxhash64("file_key"), F.lit(2)) == part).repartition(2).write.mode("append").parquet(folder)
+        stream = st.folder_stream(spark, folder, landed.schema, max_files_per_trigger=1)
+        st.await_all(st.stream_clean_to_lake(stream, f"{work}/lake", f"{work}/q", f"{work}/ck"))
+    assert spark.read.parquet(f"{work}/ck/checked_files").count() == landed.count()
     got = st.read_lake_events(spark, f"{work}/lake")
     accepted_keys = {r.key for r in v.file_verdicts(landed).where("valid").collect()}
     want = ev.read_events_jsonl(landed).where(F.col("file_key").isin(list(accepted_keys)))
