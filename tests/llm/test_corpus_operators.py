@@ -18,6 +18,7 @@ from clicklake.llm.language import fit_language_field, identify_language
 from clicklake.llm.neighbours import nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
 from clicklake.llm.repeated_strings import remove_repeated_strings
+from clicklake.llm import similarity_join
 from clicklake.llm.similarity_join import near_duplicates
 from clicklake.llm.token_counts import count_tokens
 from clicklake.llm.tool_calls import link_tool_calls
@@ -64,6 +65,18 @@ def test_near_duplicates_equal_brute_force(docs):
     assert root[3] == 1 and root[9] == 8 and root[7] == 7
 
 
+def test_a_common_passage_brings_no_other_texts_together(spark, monkeypatch):
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [(i, " ".join([common, *(f"own{i // 2 if i < 20 else i}x{k}" for k in range(100)), f"end{i}"])) for i in range(3000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(8)
+    met = similarity_join.meetings(similarity_join.describe_sets(table, 5, 80), 80)
+    assert met.groupBy("head").count().agg(F.max("count")).first()[0] < 50
+    # In blocks, large meetings find the same groups.
+    some = table.where("doc_id < 60")
+    monkeypatch.setattr(similarity_join, "MEETING", 4)
+    assert {i: r.component_id for i, r in by_id(near_duplicates(some)).items()} == {i: i // 2 * 2 if i < 20 else i for i in range(60)}
+
+
 def test_repeated_passages_equal_brute_force(docs):
     first = {}
     for i, t in TEXTS.items():
