@@ -18,7 +18,7 @@ from clicklake.llm.language import fit_language_field, identify_language
 from clicklake.llm.neighbours import nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
 from clicklake.llm.repeated_strings import remove_repeated_strings
-from clicklake.llm import similarity_join
+from clicklake.llm import repeated_strings, similarity_join
 from clicklake.llm.similarity_join import near_duplicates
 from clicklake.llm.token_counts import count_tokens
 from clicklake.llm.tool_calls import link_tool_calls
@@ -107,6 +107,23 @@ def test_repeated_strings_equal_brute_force(docs, length):
         assert r.kept == bytes(b for b, g in zip(data[i], gone) if not g)
 
 
+@pytest.mark.parametrize("shared", [200, 500])
+def test_texts_with_a_common_passage_are_not_gathered(spark, monkeypatch, shared):
+    monkeypatch.setattr(repeated_strings, "FREQUENT", 50)
+    monkeypatch.setattr(repeated_strings, "BUCKET_BYTES", 50_000)
+    random = np.random.default_rng(4)
+    letters = lambda n: "".join(map(chr, random.integers(97, 123, n)))
+    passage, twice = letters(shared), letters(450)
+    texts = [letters(500) + passage + letters(500) + (twice if i in (3, 70) else "") for i in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sent = repeated_strings.comparisons(table.withColumn("bucket", F.col("doc_id") % 5), 400, 5)
+    assert sent.where("name is not null").groupBy("name").count().agg(F.max("count")).first()[0] <= 50
+    removed = {i: r.n_removed for i, r in by_id(remove_repeated_strings(table, 400)).items()}
+    seen = Counter(t[k:k + 400] for t in texts for k in range(len(t) - 399))
+    assert removed == {i: len({k + j for k in range(len(t) - 399) if seen[t[k:k + 400]] > 1 for j in range(400)}) for i, t in enumerate(texts)}
+    assert removed[3] >= 450 and (removed[5] >= 500) == (shared == 500)
+
+
 def test_token_ids_and_counts_equal_the_libraries(docs):
     folder = os.environ["TOKENIZER_DIR"]
     bpe, pieces = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), SentencePieceProcessor(model_file=f"{folder}/piece_bpe_32k.model")
