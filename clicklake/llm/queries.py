@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.byte_pairs import encode_and_decode
 from clicklake.llm.decontamination import find_contamination
+from clicklake.llm.divergence import compare_sources
 from clicklake.llm.language import fit_language_field, identify_language
+from clicklake.llm.language_model import fit_language_model, score_texts
 from clicklake.llm.neighbours import nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
 from clicklake.llm.repeated_strings import remove_repeated_strings
 from clicklake.llm.similarity_join import near_duplicates
 from clicklake.llm.token_counts import count_tokens
 from clicklake.llm.toxicity import fit_grammar, score_toxicity
+from clicklake.llm.whitening import whiten
 
 #: Longest text, in tokens, that fits a training window.
 WINDOW_TOKENS = 4096
@@ -88,3 +91,20 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_and_decode(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return compare_sources(table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors on their 16 leading principal components, at unit variance."""
+    return whiten(table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each text; a tenth of the documents is held out."""
+    docs = table(spark, folder, "documents")
+    scored = score_texts(docs, fit_language_model(docs.where(fold(10) != 0)))
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
