@@ -35,10 +35,31 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def json_value_text(value_as_string: Column) -> Column:
-    """Text of a JSON value in a message: the string itself, other JSON as
-    written, and ``None`` for null or an absent key."""
-    return F.coalesce(value_as_string, F.lit("None"))
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _json_value_pattern(depth: int) -> str:
+    """Any JSON value nested up to ``depth`` levels, in text that is known to be
+    JSON (so opening and closing brackets match)."""
+    plain = r'[^\[\]{}"]'
+    nested = rf"[\[{{](?:{plain}++|{_STRING})*+[\]}}]"
+    for _ in range(depth - 1):
+        nested = rf"[\[{{](?:{plain}++|{_STRING}|{nested})*+[\]}}]"
+    return rf'(?:{_STRING}|{nested}|[^,\[\]{{}}"\s]++)'
+
+
+_VALUE = _json_value_pattern(8)
+
+
+def json_value_text(line: Column, key: str, value_as_string: Column, is_string: Column) -> Column:
+    """Text of a top-level value of the JSON object ``line`` in a message: a
+    string itself, other JSON as written in the line, and ``None`` for null or
+    an absent key.  Values nested deeper than eight levels are given in compact
+    form."""
+    before = rf"^\{{\s*+(?:{_STRING}\s*+:\s*+{_VALUE}\s*+,\s*+)*?"
+    written = F.regexp_extract(line, rf'{before}"{key}"\s*+:\s*+({_VALUE})', 1)
+    other = F.when(written != "", written).otherwise(value_as_string)
+    return F.when(value_as_string.isNull(), F.lit("None")).when(is_string, value_as_string).otherwise(other)
 
 
 def python_list_text(arr: Column) -> Column:

@@ -92,6 +92,11 @@ def _below_zero(obj: Column, key: str) -> Column:
     return F.coalesce(_get(obj, key, "double") < 0, F.lit(False))
 
 
+def _value_text(p: Column, key: str) -> Column:
+    kind = F.schema_of_variant(_get(p["obj"], key))
+    return json_value_text(p["line"], key, _get(p["obj"], key, "string"), F.coalesce(kind == "STRING", F.lit(True)))
+
+
 def line_checks(p: Column) -> Column:
     """All rule outcomes of one parsed line (a ``parsed_line`` struct)."""
     obj = p["obj"]
@@ -118,10 +123,10 @@ def line_checks(p: Column) -> Column:
         F.when(is_pv, _in_domain(obj, "device_type", DEVICE_TYPES)).otherwise(F.lit(True)).alias("device_ok"),
         F.when(is_pv, _in_domain(obj, "page_type", PAGE_TYPES)).otherwise(F.lit(True)).alias("page_type_ok"),
         F.when(is_cart, _in_domain(obj, "action", CART_ACTIONS)).otherwise(F.lit(True)).alias("action_ok"),
-        json_value_text(event_type).alias("event_type_text"),
-        json_value_text(_get(obj, "device_type", "string")).alias("device_text"),
-        json_value_text(_get(obj, "page_type", "string")).alias("page_type_text"),
-        json_value_text(_get(obj, "action", "string")).alias("action_text"),
+        _value_text(p, "event_type").alias("event_type_text"),
+        _value_text(p, "device_type").alias("device_text"),
+        _value_text(p, "page_type").alias("page_type_text"),
+        _value_text(p, "action").alias("action_text"),
     )
 
 

@@ -31,12 +31,21 @@ def _no_constants(name):
     raise _Invalid(name)
 
 
-def _text(value):
+def written_values(line):
+    """The text of each value of a JSON object, by key."""
+    decoder, spaces, out, at = json.JSONDecoder(), re.compile(r"[\s,:]*"), {}, 1
+    while line[at := spaces.match(line, at).end()] != "}":
+        key, at = decoder.raw_decode(line, at)
+        start = spaces.match(line, at).end()
+        _, at = decoder.raw_decode(line, start)
+        out[key] = line[start:at]
+    return out
+
+
+def _text(value, line, key):
     if value is None:
         return "None"
-    if isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"))
+    return value if isinstance(value, str) else written_values(line)[key]
 
 
 def _is_number(x):
@@ -53,7 +62,7 @@ def brute_force_line(line):
         return "invalid_json", None
     et = rec.get("event_type")
     if not (isinstance(et, str) and et in EVENT_TYPES):
-        return "unknown_type", f"Unknown event type: {_text(et)}"
+        return "unknown_type", f"Unknown event type: {_text(et, line, 'event_type')}"
     missing = [k for k in REQUIRED_KEYS[et] if k not in rec]
     if missing:
         return "missing_fields", "Missing fields: [" + ", ".join(f"'{k}'" for k in missing) + "]"
@@ -65,14 +74,14 @@ def brute_force_line(line):
             return "negative_time", "Negative time_on_page_seconds"
         d = rec["device_type"]
         if not (isinstance(d, str) and d in DEVICE_TYPES):
-            return "bad_device", f"Invalid device_type: {_text(d)}"
+            return "bad_device", f"Invalid device_type: {_text(d, line, 'device_type')}"
         p = rec["page_type"]
         if not (isinstance(p, str) and p in PAGE_TYPES):
-            return "bad_page_type", f"Invalid page_type: {_text(p)}"
+            return "bad_page_type", f"Invalid page_type: {_text(p, line, 'page_type')}"
     if et == "cart_event":
         a = rec["action"]
         if not (isinstance(a, str) and a in CART_ACTIONS):
-            return "bad_action", f"Invalid action: {_text(a)}"
+            return "bad_action", f"Invalid action: {_text(a, line, 'action')}"
     if et == "product_view":
         p = rec["price"]
         if not _is_number(p):
@@ -121,37 +130,45 @@ def _with(base, drop=(), **changes):
     return json.dumps(rec)
 
 
+def _raw(base, key, written):
+    """A record in which ``key`` has exactly this JSON text."""
+    return _with(base, **{key: "@"}).replace('"@"', written)
+
+
 CASES = [
-    (_with(PAGE_VIEW), None, None),
-    (json.dumps({"event_type": "unknown_event", "user_id": "u1"}), "unknown_type",
-     "Unknown event type: unknown_event"),
-    (_with(PAGE_VIEW, drop=("country",)), "missing_fields", "Missing fields: ['country']"),
-    (_with(PRODUCT_VIEW, price=-10.5), "negative_price", "Negative price"),
-    (_with(CART_EVENT, action="buy"), "bad_action", "Invalid action: buy"),
-    (_with(PAGE_VIEW, device_type="smartwatch"), "bad_device", "Invalid device_type: smartwatch"),
-    (_with(PAGE_VIEW, page_type="admin_dashboard"), "bad_page_type", "Invalid page_type: admin_dashboard"),
-    (_with(PAGE_VIEW, drop=("page_url",), device_type="tv"), "missing_fields", "Missing fields: ['page_url']"),
-    (_with(CART_EVENT, action="add_to_wishlist"), "bad_action", "Invalid action: add_to_wishlist"),
-    (_with(PAGE_VIEW, country=None), None, None),
-    (_with(PAGE_VIEW, time_on_page_seconds="30"), "bad_time", "Invalid time_on_page_seconds"),
-    (_with(PAGE_VIEW, time_on_page_seconds=None), "bad_time", "Invalid time_on_page_seconds"),
-    (_with(PAGE_VIEW, time_on_page_seconds=True), "bad_time", "Invalid time_on_page_seconds"),
-    (_with(PAGE_VIEW, time_on_page_seconds=-1), "negative_time", "Negative time_on_page_seconds"),
-    (_with(PAGE_VIEW, time_on_page_seconds=0), None, None),
-    (_with(PAGE_VIEW, time_on_page_seconds=-1, device_type="bad"), "negative_time",
-     "Negative time_on_page_seconds"),
-    (_with(PAGE_VIEW, device_type="Mobile"), "bad_device", "Invalid device_type: Mobile"),
-    (_with(PRODUCT_VIEW, price="12.5"), "bad_price", "Invalid price type"),
-    (_with(PRODUCT_VIEW, price=-0.0), None, None),
-    (json.dumps({"event_type": None}), "unknown_type", "Unknown event type: None"),
-    (json.dumps({"user_id": "u1"}), "unknown_type", "Unknown event type: None"),
-    (json.dumps({"event_type": "PAGE_VIEW"}), "unknown_type", "Unknown event type: PAGE_VIEW"),
-    ('{"event_type": "click"', "invalid_json", None),
-    (_with(CART_EVENT) + " trailing", "invalid_json", None),
-    (_with(CART_EVENT) + _with(CART_EVENT), "invalid_json", None),
-    ("[1]", "invalid_json", None),
-    ('{"a": NaN}', "invalid_json", None),
-    ('{"event_type": "cart_event", "event_type": "cart_event"}', "invalid_json", None),
+    # Types: one of five exact strings.
+    (_with(CART_EVENT), None, None),
+    (_with(CART_EVENT, event_type="refund"), "unknown_type", "Unknown event type: refund"),
+    (_with(CART_EVENT, event_type="Click"), "unknown_type", "Unknown event type: Click"),
+    (_with(CART_EVENT, event_type=None), "unknown_type", "Unknown event type: None"),
+    (_with(CART_EVENT, drop=("event_type",)), "unknown_type", "Unknown event type: None"),
+    # Values other than strings keep their spelling, and nested keys aren't taken for the record's own.
+    (_raw(CART_EVENT, "event_type", "7.10"), "unknown_type", "Unknown event type: 7.10"),
+    (_raw(PAGE_VIEW, "device_type", "[ 1,2 , {\"b\": \"]\", \"a\":1E2}]"), "bad_device", 'Invalid device_type: [ 1,2 , {"b": "]", "a":1E2}]'),
+    ('{"x": {"action": "add", "y": [[], "\\"}"]}, ' + _raw(CART_EVENT, "action", "{ }")[1:], "bad_action", "Invalid action: { }"),
+    (_raw(PAGE_VIEW, "page_type", "true"), "bad_page_type", "Invalid page_type: true"),
+    (_raw(CART_EVENT, "action", '"\\u0067ift"'), "bad_action", "Invalid action: gift"),
+    # Required keys come before all value rules; null counts as present.
+    (_with(PRODUCT_VIEW, drop=("category", "session_id"), price="free"), "missing_fields", "Missing fields: ['session_id', 'category']"),
+    (_with(PRODUCT_VIEW, category=None), None, None),
+    # Numbers.
+    (_with(PAGE_VIEW, time_on_page_seconds="12"), "bad_time", "Invalid time_on_page_seconds"),
+    (_with(PAGE_VIEW, time_on_page_seconds=False), "bad_time", "Invalid time_on_page_seconds"),
+    (_with(PAGE_VIEW, time_on_page_seconds=-0.25, device_type="kiosk"), "negative_time", "Negative time_on_page_seconds"),
+    (_with(PAGE_VIEW, time_on_page_seconds=0.0), None, None),
+    (_with(PRODUCT_VIEW, price=None), "bad_price", "Invalid price type"),
+    (_with(PRODUCT_VIEW, price=-3), "negative_price", "Negative price"),
+    # Value sets: the device comes before the page type.
+    (_with(PAGE_VIEW, device_type="kiosk", page_type="blog"), "bad_device", "Invalid device_type: kiosk"),
+    (_with(PAGE_VIEW, page_type="blog"), "bad_page_type", "Invalid page_type: blog"),
+    (_with(CART_EVENT, action=" add"), "bad_action", "Invalid action:  add"),
+    # Exactly one strict JSON object.
+    (_with(CART_EVENT)[:-1], "invalid_json", None),
+    (_with(CART_EVENT) + ",", "invalid_json", None),
+    (_with(CART_EVENT) + " {}", "invalid_json", None),
+    ('"text"', "invalid_json", None),
+    ('{"price": -Infinity}', "invalid_json", None),
+    ('{"k": 1, "k": 1}', "invalid_json", None),
 ]
 
 
