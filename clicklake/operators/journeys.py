@@ -20,18 +20,31 @@ def _block(pause_minutes: int) -> Column:
     return micros - F.pmod(micros, F.lit(pause_minutes * 60_000_000))
 
 
-def activity_blocks(clean: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
-    """Each user's activity per block of time, with the ``start_time`` of the
-    inferred session it belongs to.
+BLOCK_COLUMNS = ("user_id", "block", "first", "last", "events", "page_views", "session_ids")
+
+
+def block_activity(clean: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """Each user's activity per block of time (``BLOCK_COLUMNS``).
 
     Rows of one block are closer than a pause, so they share a session.  They
     are combined before the shuffle: a user's rows then number at most one per
     block, however many events they sent."""
     rows = clean.where(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
-    blocks = (rows.groupBy("user_id", _block(pause_minutes).alias("block"))
-              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
-                   F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "page_view").alias("page_views"),
-                   F.collect_set("session_id").alias("session_ids")))
+    return (rows.groupBy("user_id", _block(pause_minutes).alias("block"))
+            .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"),
+                 F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "page_view").alias("page_views"),
+                 F.collect_set("session_id").alias("session_ids")))
+
+
+def merge_blocks(blocks: DataFrame) -> DataFrame:
+    """One row for each user and block again, after tables were put together."""
+    return (blocks.groupBy("user_id", "block")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"),
+                 F.sum("page_views").alias("page_views"), F.array_distinct(F.flatten(F.collect_list("session_ids"))).alias("session_ids")))
+
+
+def with_session_start(blocks: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """Add the ``start_time`` of the inferred session each block belongs to."""
     order = Window.partitionBy("user_id").orderBy("block")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
     begins = F.coalesce(pause > pause_minutes * 60_000_000, F.lit(True))
@@ -39,6 +52,12 @@ def activity_blocks(clean: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> Dat
             .withColumn("start_time", F.last("_begin", ignorenulls=True).over(order)).drop("_begin"))
 
 
+def activity_blocks(clean: DataFrame, pause_minutes: int = PAUSE_MINUTES) -> DataFrame:
+    """Each user's activity per block of time, with the ``start_time`` of the
+    inferred session it belongs to."""
+    return with_session_start(block_activity(clean, pause_minutes), pause_minutes)
+
+
 def session_time_windows(blocks: DataFrame) -> DataFrame:
     """One row per inferred session of an ``activity_blocks`` table, with the
     session ids that the producer gave its rows."""

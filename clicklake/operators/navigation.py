@@ -1,9 +1,10 @@
-"""Navigation graph analytics over page transitions."""
+"""Page ranks over page transitions, and patterns in whole paths."""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +59,22 @@ def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_t
                 return ranks.select(F.col("page").alias("page_url"), (F.col("rank") / total).alias("rank"))
             previous = ranks
     raise ArithmeticError(f"page ranks still move after {max_iter} steps")
+
+
+def frequent_partial_paths(paths: DataFrame, min_share: float = 0.002, min_sessions: int = 3) -> DataFrame:
+    """Page sequences (two or more pages, others may lie between) that at least
+    ``min_share`` of all sessions and ``min_sessions`` of them contain:
+    ``pattern``, ``sessions`` and ``share``.
+
+    ``paths`` is a ``session_paths`` table.  Patterns are grown page by page
+    (PrefixSpan) over the parts of the paths that can still hold one."""
+    ensure_checkpoint_dir(paths.sparkSession)
+    paths = paths.select(F.transform("path", lambda url: F.array(url)).alias("sequence")).checkpoint()
+    count = paths.count()
+    if not count:
+        return paths.sparkSession.createDataFrame([], "pattern array<string>, sessions long, share double")
+    least = max(min_sessions, int(min_share * count))  # exact shares are compared below
+    grow = PrefixSpan(minSupport=(least - 0.5) / count, maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    share = F.col("freq") / F.lit(count)
+    return (grow.findFrequentSequentialPatterns(paths).where((F.size("sequence") > 1) & (share >= min_share))
+            .select(F.flatten("sequence").alias("pattern"), F.col("freq").alias("sessions"), share.alias("share")))

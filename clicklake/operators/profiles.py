@@ -53,6 +53,18 @@ def dedupe_normalized_instants(events: DataFrame) -> DataFrame:
     return dedupe_events(parse_timestamps(events))
 
 
+#: Columns that a row of the per-type profile must have.
+NEEDED = {"page_view": ("page_url", "page_type", "timestamp"), "product_view": ("product_id", "category", "price"),
+          "click": ("x_position", "y_position", "element_id"), "search": ("query",), "cart_event": ("product_id", "action")}
+
+
+def complete_events(events: DataFrame, event_type: str) -> DataFrame:
+    """The rows, as sent, that the per-type cleaner of a type keeps.  Enough
+    where repeated rows and text forms don't matter, and cheaper: removing
+    repeats shuffles every column."""
+    return drop_incomplete(select_event_type(events, event_type), NEEDED[event_type])
+
+
 PAGE_VIEW_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "page_url", "page_type",
                      "time_on_page_seconds", "referrer", "device_type", "country", "source_file",
                      "event_date", "time_zscore")
@@ -61,8 +73,7 @@ PAGE_VIEW_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "page_u
 def clean_page_views(events: DataFrame) -> DataFrame:
     """Per-type page-view cleaning with a truncated-mean time fill and an
     unguarded ``time_zscore`` over the output rows."""
-    df = select_event_type(dedupe_events(events), "page_view")
-    df = drop_incomplete(df, ("page_url", "page_type", "timestamp"))
+    df = complete_events(dedupe_events(events), "page_view")
     df = impute_mean(df, "time_on_page_seconds", truncate=True)
     df = fill_categoricals(df, TYPED_PAGE_VIEW_DEFAULTS)
     df = df.withColumns({"page_type": lower_trim("page_type"), "device_type": lower_trim("device_type")})
@@ -82,8 +93,7 @@ PRODUCT_VIEW_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "pro
 def clean_product_views(events: DataFrame) -> DataFrame:
     """Per-type product-view cleaning with an untruncated-mean time fill and
     an unguarded ``price_norm`` over the output rows.  Negative prices stay."""
-    df = select_event_type(dedupe_events(events), "product_view")
-    df = drop_incomplete(df, ("product_id", "category", "price"))
+    df = complete_events(dedupe_events(events), "product_view")
     df = df.withColumns({"category": lower_trim("category"),
                          "price": F.col("price").cast("double"),
                          "time_on_page_seconds": F.col("time_on_page_seconds").cast("double")})
@@ -100,8 +110,7 @@ CLICK_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "element_id
 
 def clean_clicks(events: DataFrame) -> DataFrame:
     """Per-type click cleaning: positions as INT, element type lower-cased."""
-    df = select_event_type(dedupe_events(events), "click")
-    df = drop_incomplete(df, ("x_position", "y_position", "element_id"))
+    df = complete_events(dedupe_events(events), "click")
     df = df.withColumns({"x_position": F.col("x_position").try_cast("int"),
                          "y_position": F.col("y_position").try_cast("int")})
     df = parse_timestamps(df).withColumn("element_type", lower_trim("element_type"))
@@ -116,8 +125,7 @@ SEARCH_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "query", "
 def clean_searches(events: DataFrame) -> DataFrame:
     """Per-type search cleaning: the query is trimmed and lower-cased, so
     searches differing only in case or padding collapse."""
-    df = select_event_type(dedupe_events(events), "search")
-    df = drop_incomplete(df, ("query",))
+    df = complete_events(dedupe_events(events), "search")
     df = df.withColumns({"query": lower_trim("query"),
                          "results_count": F.col("results_count").try_cast("int")})
     df = parse_timestamps(df)
@@ -132,8 +140,7 @@ CART_COLUMNS = ("event_type", "user_id", "session_id", "timestamp", "product_id"
 def clean_cart_events(events: DataFrame) -> DataFrame:
     """Per-type cart cleaning: the action is trimmed and lower-cased; actions
     outside add and remove are kept."""
-    df = select_event_type(dedupe_events(events), "cart_event")
-    df = drop_incomplete(df, ("product_id", "action"))
+    df = complete_events(dedupe_events(events), "cart_event")
     df = parse_timestamps(df.withColumn("action", lower_trim("action")))
     df = dedupe_events(df).withColumn("event_date", utc_date("timestamp"))
     return df.select(*CART_COLUMNS)

@@ -53,3 +53,11 @@ def number_rows(rows: DataFrame, keys: list[str], order: list[str], slices: int
     sliced = carry_over(slice_rows(rows, keys, order, slices), keys, F.count(F.lit(1)), F.sum)
     here = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order))
     return sliced.select(*rows.columns, (here + F.coalesce("_carried", F.lit(0))).cast("int").alias("rn"))
+
+
+def row_before(rows: DataFrame, keys: list[str], order: str, values: list[str], slices: int | None = None) -> DataFrame:
+    """Add ``_before``: ``values`` of the row before in ``order`` with the same
+    keys, as a struct; null for the first.  ``order`` must be unique per key."""
+    sliced = carry_over(slice_rows(rows, keys, [order], slices), keys, F.max(F.struct(order, *values)), F.last)
+    here = F.lag(F.struct(order, *values)).over(Window.partitionBy(*keys, "_slice").orderBy(order))
+    return sliced.select(*rows.columns, F.coalesce(here, "_carried").alias("_before"))

@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 from clicklake.contract import WIDE_DEFAULTS
 from clicklake.operators import cleaning as c
 from clicklake.operators import commerce as cm
+from clicklake.operators import cube, funnel
+from clicklake.operators import identities as ids
 from clicklake.operators import journeys as j
 from clicklake.operators import metrics as m
 from clicklake.operators import navigation as nav
+from clicklake.operators import prices
 from clicklake.operators import profiles as p
 from clicklake.operators import segments as seg
+from clicklake.operators import suggestions
 from clicklake.operators import validation as v
 from clicklake.plans import reports
 from clicklake.plans import daily_kpis as kpis
-from clicklake.plans import landing
+from clicklake.plans import landing, replay
 from clicklake.plans.landing import run_landing_gate, write_routed
+from clicklake.streaming import bounded
 from clicklake.streaming import jobs as st
 from clicklake.session import ensure_checkpoint_dir, use_utc, work_folder
 from clicklake.sources import events as ev
@@ -47,6 +52,12 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.clean_events(_events(spark, data_dir))
 
 
+def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events with parsed times and repeats: enough, and far cheaper than
+    cleaning, for distinct counts, first and last times."""
+    return c.parse_timestamps(_events(spark, data_dir))
+
+
 def _page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned page views.  Other events are left out before cleaning: the
     time statistics are those of page views, so one pass finds both."""
@@ -169,12 +180,12 @@ def referrer_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.users_by_event_type(_clean(spark, data_dir))
+    return m.users_by_event_type(_events(spark, data_dir))
 
 
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _events(spark, data_dir)
-    return m.funnel_stages(p.clean_page_views(e), p.clean_product_views(e), p.clean_cart_events(e))
+    return m.funnel_stages(*[p.complete_events(e, stage) for stage in m.FUNNEL_STAGES])
 
 
 def product_gap_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +242,7 @@ def daily_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.daily_funnel_stages(_clean(spark, data_dir))
+    return m.daily_funnel_stages(_timed(spark, data_dir))
 
 
 def search_terms_zero_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +271,7 @@ def late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     e = _events(spark, data_dir)
-    return cm.user_profiles(p.clean_page_views(e), p.clean_events(e))
+    return cm.user_profiles(p.clean_page_views(e), c.parse_timestamps(e))
 
 
 def session_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,16 +290,16 @@ def session_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_to_product_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return j.search_to_product_view(p.clean_searches(_events(spark, data_dir)), _clean(spark, data_dir))
+    return j.search_to_product_view(p.clean_searches(_events(spark, data_dir)), _timed(spark, data_dir))
 
 
 def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return j.referrer_conversion(p.clean_page_views(_events(spark, data_dir)), _clean(spark, data_dir),
+    return j.referrer_conversion(p.clean_page_views(_events(spark, data_dir)), _timed(spark, data_dir),
                                  purchase_attribution(spark, data_dir))
 
 
 def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    return j.user_retention(_clean(spark, data_dir))
+    return j.user_retention(_timed(spark, data_dir))
 
 
 def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,6 +307,30 @@ def incremental_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.refresh_by_year(_events(spark, data_dir), work_folder(spark, "daily_kpis"))
 
 
+def frequent_partial_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nav.frequent_partial_paths(m.session_paths(_page_views(spark, data_dir)))
+
+
+def ordered_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that go from page view to purchase step by step, per day."""
+    return funnel.ordered_purchase_funnel(_timed(spark, data_dir), purchase_attribution(spark, data_dir))
+
+
+def shopper_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids of one shopper, over the lake's events and those of accepted
+    landed files."""
+    landed = _landed(spark, data_dir)
+    accepted = landed.join(v.file_verdicts(landed).where("valid").select(F.col("key").alias("file_key")), "file_key", "left_semi")
+    users = [e.select("user_id", "session_id") for e in (_events(spark, data_dir), ev.read_events_jsonl(accepted))]
+    return ids.shopper_identities(users[0].unionByName(users[1]))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and distinct users by month, device, country and referrer, with all
+    subtotals."""
+    return cube.write_traffic_cube(p.clean_page_views(_events(spark, data_dir)), work_folder(spark, "traffic_cube"))
+
+
 def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = c.dedupe_events(p.page_views_of(_events(spark, data_dir)))
     return j.write_without_crawlers(sent, _page_views(spark, data_dir), work_folder(spark, "crawler_sessions"))
@@ -322,7 +357,7 @@ def catalog_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir), _clean(spark, data_dir))
+    return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir), _timed(spark, data_dir))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +369,17 @@ def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.daily_sales(t.transactions(spark, data_dir), t.products(spark, data_dir))
 
 
+def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was viewed, added and bought while each price held."""
+    e = _events(spark, data_dir)
+    return prices.price_periods(p.clean_product_views(e), p.clean_cart_events(e), purchase_attribution(spark, data_dir))
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggestions for each product's page."""
+    return suggestions.products_viewed_together(c.select_event_type(_events(spark, data_dir), "product_view"))
+
+
 def cart_after_view_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.cart_after_view_delay(_clean(spark, data_dir))
 
@@ -409,6 +455,12 @@ def landing_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landing_to_report(_landed(spark, data_dir), work_folder(spark, "landing_to_report"), DEFAULT_REPORT_DATE)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Good events of rejected files, appended to a lake."""
+    out = work_folder(spark, "quarantine_replay")
+    return replay.replay_quarantine(_landed(spark, data_dir), f"{out}/store", f"{out}/lake")
+
+
 # ------------------------------------------------------------ sources ----
 
 def read_events_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -479,3 +531,19 @@ def stream_clean_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     files = st.table_stream(spark, data_dir, "landed_files")
     st.await_all(st.stream_clean_to_lake(files, f"{work}/lake", f"{work}/quarantine", f"{work}/checkpoint"))
     return st.read_lake_events(spark, f"{work}/lake")
+
+
+def hourly_event_type_counts_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per hour and type; those more than two days late apart."""
+    use_utc(spark)
+    work = work_folder(spark, "hourly_event_type_counts")
+    bounded.count_hours(st.table_stream(spark, data_dir, "web_events"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return bounded.hourly_counts(spark, f"{work}/out")
+
+
+def live_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions inferred from pauses while events arrive."""
+    use_utc(spark)
+    work = work_folder(spark, "live_sessions")
+    bounded.infer_sessions(st.table_stream(spark, data_dir, "web_events"), f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return bounded.live_sessions(spark, f"{work}/out")
