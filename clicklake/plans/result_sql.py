@@ -469,3 +469,64 @@ INCREMENTAL_DAILY_KPIS = f"""WITH x AS (
 SELECT event_date, count(*) AS events, count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
        count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions, max(file_date) AS refreshed_by
 FROM x WHERE event_date IS NOT NULL GROUP BY event_date"""
+
+
+HOURLY_COUNTS_WITHIN_BOUND = f"""WITH x AS (
+  SELECT date_trunc('hour', {_TS}) AS window_start, event_type, {_FILE_DATE} AS file_date FROM web_events),
+l AS (SELECT *, COALESCE(window_start + INTERVAL 1 HOUR <= file_date - INTERVAL 2 DAY, false) AS late
+      FROM x WHERE window_start IS NOT NULL)
+SELECT window_start, event_type, count(*) FILTER (WHERE NOT late) AS events, count(*) FILTER (WHERE late) AS late_events
+FROM l GROUP BY ALL"""
+
+LIVE_SESSIONS = f"""WITH x AS (
+  SELECT user_id, session_id, event_type, {_TS} AS time, {_FILE_DATE} AS file_date FROM (SELECT DISTINCT * FROM web_events)),
+e AS (SELECT *, lag(time) OVER (PARTITION BY user_id ORDER BY time) AS before FROM x
+      WHERE user_id IS NOT NULL AND time IS NOT NULL AND NOT COALESCE(time < file_date - INTERVAL 2 DAY, false)),
+n AS (SELECT *, sum(CASE WHEN before IS NULL OR time - before > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY time) AS number FROM e)
+SELECT user_id, min(time) AS start_time, max(time) AS end_time, count(*) AS events,
+       count(*) FILTER (WHERE event_type = 'page_view') AS page_views,
+       COALESCE(list_sort(list(DISTINCT session_id) FILTER (WHERE session_id IS NOT NULL)), []) AS session_ids
+FROM n GROUP BY user_id, number"""
+
+PRODUCTS_VIEWED_TOGETHER = """WITH v AS (
+  SELECT DISTINCT session_id, product_id FROM web_events
+  WHERE event_type = 'product_view' AND session_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS sessions
+      FROM v a JOIN v b ON a.session_id = b.session_id AND a.product_id <> b.product_id GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, other_product_id) AS rank
+FROM n QUALIFY rank <= 10"""
+
+ORDERED_PURCHASE_FUNNEL = f"""WITH {CLEAN_EVENTS_CTE}, attributed AS ({PURCHASE_ATTRIBUTION}),
+e AS (SELECT session_id, timestamp AS t, CASE WHEN event_type = 'page_view' THEN 1 WHEN event_type = 'product_view' THEN 2
+             WHEN event_type = 'cart_event' AND action = 'add' THEN 3 END AS step
+      FROM clean_events UNION ALL SELECT session_id, purchase_time, 4 FROM attributed),
+s1 AS (SELECT session_id, min(t) AS t FROM e WHERE step = 1 AND session_id IS NOT NULL GROUP BY 1 HAVING min(t) IS NOT NULL),
+s2 AS (SELECT session_id, min(e.t) AS t FROM e JOIN s1 USING (session_id) WHERE step = 2 AND e.t > s1.t GROUP BY 1),
+s3 AS (SELECT session_id, min(e.t) AS t FROM e JOIN s2 USING (session_id) WHERE step = 3 AND e.t > s2.t GROUP BY 1),
+s4 AS (SELECT session_id, min(e.t) AS t FROM e JOIN s3 USING (session_id) WHERE step = 4 AND e.t > s3.t GROUP BY 1),
+d AS (SELECT CAST(s1.t AS DATE) AS entry_date, count(*) AS a, count(s2.t) AS b, count(s3.t) AS c, count(s4.t) AS d
+      FROM s1 LEFT JOIN s2 USING (session_id) LEFT JOIN s3 USING (session_id) LEFT JOIN s4 USING (session_id) GROUP BY 1)
+SELECT entry_date, 'page_view' AS step, a AS sessions, 1.0::DOUBLE AS step_rate FROM d
+UNION ALL SELECT entry_date, 'product_view', b, b / a FROM d
+UNION ALL SELECT entry_date, 'cart_add', c, c / nullif(b, 0) FROM d
+UNION ALL SELECT entry_date, 'purchase', d, d / nullif(c, 0) FROM d"""
+
+PRICE_PERIODS = f"""WITH v AS ({CLEAN_PRODUCT_VIEWS}), c AS ({CLEAN_CART_EVENTS}), b AS ({PURCHASE_ATTRIBUTION}),
+shown AS (SELECT product_id, timestamp AS t, min(price) AS price FROM v WHERE timestamp IS NOT NULL AND price >= 0 GROUP BY ALL),
+changed AS (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY t) AS before FROM shown),
+p AS (SELECT product_id, t AS valid_from, lead(t) OVER (PARTITION BY product_id ORDER BY t) AS valid_to, price
+      FROM changed WHERE before IS NULL OR before <> price),
+e AS (SELECT product_id, timestamp AS t, 1 AS v, 0 AS a, 0 AS b FROM v
+      UNION ALL SELECT product_id, timestamp, 0, 1, 0 FROM c WHERE action = 'add'
+      UNION ALL SELECT product_id, purchase_time, 0, 0, 1 FROM b)
+SELECT p.product_id, valid_from, valid_to, p.price, sum(e.v) AS views, sum(e.a) AS adds, sum(e.b) AS purchases
+FROM p JOIN e ON e.product_id = p.product_id AND e.t >= valid_from AND (valid_to IS NULL OR e.t < valid_to) GROUP BY ALL"""
+
+#: ``users`` is exact here; the stored sketches estimate it.
+TRAFFIC_CUBE = f"""WITH {_CLEAN_PV_CTE}, v AS (SELECT *, CAST(date_trunc('month', event_date) AS DATE) AS month FROM cpv)
+SELECT array_to_string(list_filter([CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(device_type) = 0 THEN 'device_type' END,
+                                    CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(referrer) = 0 THEN 'referrer' END],
+                                   lambda x: x IS NOT NULL), ',') AS grouped_by,
+       month, device_type, country, referrer, count(*) AS views, count(DISTINCT user_id) AS users
+FROM v GROUP BY CUBE (month, device_type, country, referrer)"""

@@ -25,7 +25,7 @@ LAZY = ["select_event_type", "dedupe_events", "dedupe_normalized_instants", "par
         "validate_events", "file_verdicts", "ingress_metrics", "rejection_summary", "arrival_manifest",
         "notice_file_reconciliation", "read_events_jsonl", "read_events_multiline"]
 
-PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "InPandas", "InArrow", "PythonUDF")
 
 
 def _unpartitioned_windows(plan: str) -> list[str]:
