@@ -17,8 +17,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +36,11 @@ TOKENS_A_ROW, LEAST_ROWS, MOST_ROWS = 2048, 10, 19
 #: Parts of the texts trained on one after the other.
 ROUNDS = 2
 #: Tokens of one gradient step, and its size.
-STEP, RATE = 4096, 0.3
+STEP, RATE = 4096, 0.2
 #: Most words whose counts are held in memory; others are looked up by a join.
 FREQUENT = 1 << 20
 #: Rows of weights averaged as one record.
-BLOCK = 4096
+BLOCK = 512
 _END = np.uint64(0x6A09E667F3BCC909)
 
 
@@ -77,7 +77,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens by word, and (with ending -1) how often endings follow others."""
     pairs = np.zeros(ENDINGS * BEFORE, np.int64)
-    for batch in by_size(batches, size=16 << 20):
+    for batch in by_size(batches):
         tokens = tokenize(batch["text"])
         before = np.concatenate([[0], tokens.endings[:-1]]) % BEFORE  # a text begins as after an end
         pairs += np.bincount(tokens.endings * BEFORE + before, minlength=len(pairs))
@@ -128,9 +128,15 @@ class LanguageModel:
     parameters: Parameters
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return scores / scores.sum(axis=1, keepdims=True)
+def _odds(model: Parameters, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """(class, token): probability of each class, from the (feature, token) rows
+    of weights."""
+    scores = weights.take(rows[0], axis=0)
+    for feature in rows[1:]:
+        scores += weights.take(feature, axis=0)
+    scores = scores.T + model.prior[:, None].astype(np.float32)
+    np.exp(scores - scores.max(axis=0), out=scores)
+    return scores / scores.sum(axis=0)
 
 
 def _train(model: Parameters):
@@ -138,22 +144,19 @@ def _train(model: Parameters):
     multiplied by how often, and how often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, met = model.weights.astype(np.float32), np.zeros(len(model.weights), np.int64)
-        steps, prior = np.full(len(weights), 1e-6, np.float32), model.prior.astype(np.float32)
+        flat, columns = weights.reshape(-1), np.arange(CLASSES)
         for batch in by_size(batches):
             tokens = tokenize(batch["text"])
-            rows, classes = model.rows(tokens.contexts()), model.classes[tokens.endings]
+            contexts, classes = model.rows(tokens.contexts()), model.classes[tokens.endings]
             for start in range(0, len(classes), STEP):
-                here = rows[:, start: start + STEP]
-                error = _softmax(prior + weights[here].sum(axis=0))
-                error[np.arange(len(error)), classes[start: start + STEP]] -= 1
-                flat = here.ravel()
-                order = np.argsort(flat, kind="stable")
-                edges = np.flatnonzero(np.diff(flat[order], prepend=-1))
-                used = flat[order[edges]]
-                slope = np.add.reduceat(error[order % len(error)], edges, axis=0)
-                steps[used] += (slope**2).mean(axis=1)
-                weights[used] -= RATE / np.sqrt(steps[used])[:, None] * slope
-                met[used] += np.diff(edges, append=len(flat))
+                rows, right = contexts[:, start: start + STEP], classes[start: start + STEP]
+                error = _odds(model, weights, rows)
+                error[right, np.arange(len(right))] -= 1
+                error = np.ascontiguousarray(error.T)
+                for feature in rows:
+                    np.add.at(met, feature, 1)
+                    pace = (-RATE / np.sqrt(met[feature])).astype(np.float32)
+                    np.add.at(flat, (feature[:, None] * CLASSES + columns).ravel(), (error * pace[:, None]).ravel())
         for first in range(0, len(weights), BLOCK):
             used = first + np.flatnonzero(met[first: first + BLOCK])
             if len(used):
@@ -230,16 +233,16 @@ def _score(model: Parameters):
     """What needs no join: token and class terms, counts of frequent words,
     and each text's other words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, listed = model.weights.astype(np.float32), pa.array(model.frequent[0])
+        weights, listed = model.weights.astype(np.float32), pd.Index(model.frequent[0])
         logs = np.log10(np.append(model.frequent[1], 0) + SMOOTHING)
-        for batch in by_size(batches, size=8 << 20):
+        for batch in by_size(batches):
             tokens = tokenize(batch["text"])
             rows, classes = model.rows(tokens.contexts()), model.classes[tokens.endings]
             chosen = np.empty(len(classes))
             for start in range(0, len(classes), STEP):
-                odds = _softmax(model.prior + weights[rows[:, start: start + STEP]].sum(axis=0))
-                chosen[start: start + STEP] = odds[np.arange(len(odds)), classes[start: start + STEP]]
-            place = pc.fill_null(pc.index_in(pa.array(tokens.hashes), value_set=listed), -1).to_numpy()
+                right = classes[start: start + STEP]
+                chosen[start: start + STEP] = _odds(model, weights, rows[:, start: start + STEP])[right, np.arange(len(right))]
+            place = listed.get_indexer(tokens.hashes)
             by_text = lambda values: np.bincount(tokens.texts, values, len(batch))
             rare = np.flatnonzero(place < 0)
             yield pa.record_batch({
