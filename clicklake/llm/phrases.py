@@ -24,6 +24,8 @@ _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_IN_NAMES = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Phrases hashed at a time.
+_RUN = 1 << 15
 #: Random-looking 64-bit value of each byte.
 _BYTE_VALUES = np.arange(1, 257, dtype=np.uint64) * _MIX_2 ^ (np.arange(1, 257, dtype=np.uint64) * _BASE >> np.uint64(29))
 
@@ -122,9 +124,14 @@ def phrase_hashes(words: np.ndarray, length: int) -> np.ndarray:
         for k in range(length):
             total += words[k: k + count] * weights[k]
         return mix(total)
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(words * powers(_BASE, len(words)), out=sums[1:])
-    return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, count))
+    out = np.empty(count, np.uint64)
+    for start in range(0, count, _RUN):  # in runs, so that sums and powers take little memory
+        piece = words[start: start + _RUN + length - 1]
+        sums = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(piece * powers(_BASE, len(piece)), out=sums[1:])
+        value = sums[length:] - sums[:-length]
+        out[start: start + _RUN] = mix(value * powers(_INVERSE, len(value)))
+    return out
 
 
 def inside_documents(bounds: np.ndarray, length: int) -> np.ndarray:

@@ -247,6 +247,7 @@ def score_toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
 def drop_toxic(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """The rows of ``docs``, with all their columns, that don't read as toxic."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks left in this worker
         for batch in by_size(batches):
             yield batch.filter(pa.array(grammar.scores(batch["text"]) < 0.5))
 

@@ -65,6 +65,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert root[3] == 1 and root[9] == 8 and root[7] == 7
 
 
+def test_rows_without_an_id_found_no_group(spark):
+    text = " ".join(BASE)
+    rows = [(None, "nobody else has these few words"), (None, text), (3, text), (7, text + " more"), (3, text)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id) for r in found) == {(None, None): 1, (None, 3): 1, (3, 3): 2, (7, 3): 1}
+
+
 def test_a_common_passage_brings_no_other_texts_together(spark, monkeypatch):
     common = " ".join(f"common{i}" for i in range(60))
     texts = [(i, " ".join([common, *(f"own{i // 2 if i < 20 else i}x{k}" for k in range(100)), f"end{i}"])) for i in range(3000)]
