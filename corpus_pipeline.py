@@ -26,11 +26,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that of smallest id, of each group of near copies."""
+    """Keep one document, that of smallest id, of each group of near copies.
+    Rows that share an id stay if their texts differ; rows without one stay."""
     groups = near_duplicates(docs).checkpoint()
     docs = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
