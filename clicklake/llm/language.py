@@ -116,7 +116,10 @@ def fit_language_field(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langu
     features.  Changes of language are learned from neighbouring documents of
     the sample, read as one text.
     """
-    sample = (docs.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    place = F.xxhash64("doc_id")
+    # The hashes alone show which documents are needed; only their texts are sent.
+    bound = docs.where("lang is not null").select(place.alias("place")).orderBy("place").limit(sample_rows).agg(F.max("place")).first()[0]
+    sample = (docs.where("text is not null and lang is not null").where(place <= bound).orderBy(place, "doc_id").limit(sample_rows)
               .select(F.col("text").cast("string"), "lang").toArrow())
     languages = sorted(set(sample["lang"].to_pylist()))
     n = len(languages)

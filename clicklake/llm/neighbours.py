@@ -5,14 +5,14 @@ with equal cells share a bucket.  A query visits its own bucket and those its
 neighbours most likely fell into: moves to neighbouring cells are taken in the
 order of the squared distances to the borders they cross.  How many buckets it
 visits is set by the recall on a sample.  Candidates of all tables are ranked
-by their exact distance.
+by their exact distance.  Hashing finds neighbours only up to some distance; queries
+that lie farther from the others are compared with all vectors, in blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +30,36 @@ SAMPLE_ROWS, SAMPLE_QUERIES = 20_000, 300
 RECALL = 0.97
 #: Vectors of a bucket on average; larger buckets than PART are dealt out.
 BUCKET, PART = 1_000, 50_000
+#: Buckets of a table that one query may visit.
+MOST_PROBES = 4_000
+#: Queries that are compared with a part of all vectors at a time.
+QUERY_BLOCK = 2_000
+
+
+def likely_moves(inside: np.ndarray, most: int) -> np.ndarray:
+    """For points at the places ``inside`` their cells (row, function), the
+    ``most`` likeliest ways to change cells by -1, 0 or 1: (row, way, function).
+
+    Costs add up over the functions, so the best ways for all of them begin with
+    one of the best ways for the first ones; no others are built."""
+    rows = len(inside)
+    cost, ways = np.zeros((rows, 1)), np.zeros((rows, 1, 0), np.int8)
+    for place in inside.T[:, :, None]:
+        longer = np.concatenate([cost, cost + (1 - place) ** 2, cost + place**2], axis=1)
+        best = np.argsort(longer, axis=1, kind="stable")[:, :most]
+        step = np.array([0, 1, -1], np.int8)[best // cost.shape[1]]
+        ways = np.concatenate([np.take_along_axis(ways, (best % cost.shape[1])[:, :, None], axis=1), step[:, :, None]], axis=2)
+        cost = np.take_along_axis(longer, best, axis=1)
+    return ways
 
 
 @dataclass
 class Hashing:
     projections: np.ndarray  # table, function, dimension
     shifts: np.ndarray  # table, function
-    moves: np.ndarray  # every way to change cells by -1, 0 or 1
-    probes: int
+    probes: int = 1
+    #: Distance of a last neighbour up to which the sample's were found.
+    reach: float = np.inf
 
     def buckets(self, vectors: np.ndarray, probes: int) -> np.ndarray:
         """The ``probes`` likeliest buckets of each vector: (table, row, probe)."""
@@ -45,13 +67,9 @@ class Hashing:
         for table, (directions, shifts) in enumerate(zip(self.projections, self.shifts, strict=True)):
             places = vectors @ directions.T + shifts
             cells = np.floor(places)
-            if probes == 1:
-                codes = cells[:, None].astype(np.int64)
-            else:
-                inside = places - cells
-                up, down = (1 - inside) ** 2 @ (self.moves == 1).T, inside ** 2 @ (self.moves == -1).T
-                best = np.argsort(up + down, axis=1, kind="stable")[:, :probes]
-                codes = cells[:, None].astype(np.int64) + self.moves[best]
+            codes = cells[:, None].astype(np.int64)
+            if probes > 1:
+                codes = codes + likely_moves(places - cells, probes)
             names = np.full(codes.shape[:2], table + 1, np.uint64)
             for k in range(codes.shape[2]):
                 names = mix(names * np.uint64(31) + codes[:, :, k].astype(np.uint64))
@@ -63,28 +81,45 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1 if len(column) else 1)
 
 
-def fit_hashing(vectors: DataFrame, k: int) -> Hashing:
-    """Choose cells and the number of visited buckets on a sample of at most
-    ``SAMPLE_ROWS`` vectors, taken in the order of a hash of their ids."""
-    count = vectors.count()
-    sample = _matrix(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks())
-    functions = min(8, max(0, round(np.log2(max(1, count / BUCKET)) / 1.5)))
-    moves = np.array(sorted(product((-1, 0, 1), repeat=functions), key=lambda m: sum(map(abs, m))), np.int64).reshape(3**functions, functions)
+def _needed_probes(hashing: Hashing, sample: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For some vectors of the sample, how many buckets they have to visit for
+    each of their ``k`` nearest others (one more than allowed if it is in none),
+    and the distance of the last of these."""
+    own = hashing.buckets(sample, 1)[:, :, 0]
+    needed, last = [], []
+    for query in sample[:: max(1, len(sample) // SAMPLE_QUERIES)]:
+        distance = np.sqrt(((sample - query) ** 2).sum(axis=1))
+        nearest = np.argsort(distance)[1: k + 1]
+        hit = hashing.buckets(query[None], MOST_PROBES)[:, 0, None, :] == own[:, nearest, None]
+        needed.append(np.where(hit.any(axis=2), hit.argmax(axis=2) + 1, MOST_PROBES + 1).min(axis=0))
+        last.append(distance[nearest[-1]])
+    return np.stack(needed), np.array(last)
+
+
+def fit_hashing(vectors: DataFrame, count: int, k: int) -> Hashing:
+    """Choose cells and the number of visited buckets for ``count`` vectors on a
+    sample of at most ``SAMPLE_ROWS``, taken in the order of a hash of their ids.
+
+    The number of projections grows with the table, so that buckets don't, as
+    long as the sample's neighbours are found in the buckets a query may visit."""
+    place = F.xxhash64("vec_id")
+    # Hashes spread evenly: below this bound lie some more vectors than needed.
+    bound = int(min(1.0, 1.5 * SAMPLE_ROWS / max(1, count)) * (2**64 - 2**12)) - 2**63
+    some = vectors if count <= SAMPLE_ROWS else vectors.where(place <= bound)
+    sample = _matrix(some.orderBy(place, "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()["embedding"].combine_chunks())
+    functions = max(0, round(np.log2(max(1, count / BUCKET)) / 1.5))
     random = np.random.default_rng(7)
     directions = random.normal(size=(TABLES, functions, sample.shape[1] if sample.size else 1))
     spread = np.array([[max((sample @ d).std(), 1e-9) for d in table] for table in directions]).reshape(TABLES, functions) if sample.size else np.ones((TABLES, functions))
     # Cells of 1.5 standard deviations: about three in use on each projection.
-    hashing = Hashing(directions / spread[:, :, None] / 1.5, random.random((TABLES, functions)), moves, len(moves))
-    queries = sample[:: max(1, len(sample) // SAMPLE_QUERIES)]
-    if functions and len(sample) > k:
-        own = hashing.buckets(sample, 1)[:, :, 0]
-        visited = hashing.buckets(queries, len(moves))
-        needed = []
-        for q, query in enumerate(queries):
-            nearest = np.argsort(((sample - query) ** 2).sum(axis=1))[1: k + 1]
-            hit = visited[:, q, None, :] == own[:, nearest, None]
-            needed += np.where(hit.any(axis=2), hit.argmax(axis=2), len(moves)).min(axis=0).tolist()
-        hashing.probes = min(len(moves), 1 + int(np.quantile(needed, RECALL)))
+    hashing = Hashing(directions / spread[:, :, None] / 1.5, random.random((TABLES, functions)))
+    while hashing.shifts.shape[1] and len(sample) > k:
+        needed, last = _needed_probes(hashing, sample, k)
+        hashing.probes = int(np.quantile(needed, RECALL, method="higher"))
+        if hashing.probes <= MOST_PROBES:
+            hashing.reach = float(np.quantile(last[(needed <= hashing.probes).mean(axis=1) > 0.5], 0.99))
+            break
+        hashing = Hashing(hashing.projections[:, :-1], hashing.shifts[:, :-1])
     return hashing
 
 
@@ -120,9 +155,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     ensure_checkpoint_dir(vectors.sparkSession)
     sound = "embedding is not null and vec_id is not null and forall(embedding, x -> x is not null and abs(x) < double('infinity') and not isnan(x)) and exists(embedding, x -> x != 0)"
     vectors, queries = (t.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(sound).dropDuplicates(["vec_id"]) for t in (vectors, queries))
-    length = vectors.agg(F.mode(F.size("embedding"))).first()[0] or 0
+    length, count = vectors.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first() or (0, 0)
     vectors, queries = (t.where(F.size("embedding") == length) for t in (vectors, queries))
-    hashing = fit_hashing(vectors, k)
+    hashing = fit_hashing(vectors, count, k)
 
     def dealt(probes: int, name: str):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,6 +172,24 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10) -> D
     parts = index.groupBy("bucket").agg(F.ceil(F.count("*") / PART).alias("parts"))
     index = index.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
     probes = probes.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
-    found = index.groupBy("bucket", "part").cogroup(probes.groupBy("bucket", "part")).applyInArrow(_search(k), "query_id long, vec_id long, score double").distinct()
+    result = "query_id long, vec_id long, score double"
+    found = index.groupBy("bucket", "part").cogroup(probes.groupBy("bucket", "part")).applyInArrow(_search(k), result).distinct()
+    found = _ranked(found, k).checkpoint()
+
+    # Queries with fewer than k finds, or finds beyond the reach, meet all vectors.
+    enough = found.where((F.col("rank") == k) & (F.col("score") <= hashing.reach)).select(F.col("query_id").alias("vec_id"))
+    apart = queries.join(enough, "vec_id", "left_anti").select(F.col("vec_id").alias("query_id"), "embedding").checkpoint()
+    number = apart.count()
+    if not number:
+        return found
+    parts, blocks = (F.lit(-(-rows // size)) for rows, size in ((count, PART), (number, QUERY_BLOCK)))
+    every = lambda of: F.explode(F.sequence(F.lit(0), of - 1))
+    dealt_out = vectors.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("part"), every(blocks).alias("block"))
+    asked = apart.select("query_id", "embedding", every(parts).alias("part"), F.pmod(F.xxhash64("query_id"), blocks).cast("int").alias("block"))
+    rest = dealt_out.groupBy("part", "block").cogroup(asked.groupBy("part", "block")).applyInArrow(_search(k), result)
+    return found.join(apart.select("query_id"), "query_id", "left_anti").unionByName(_ranked(rest, k))
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

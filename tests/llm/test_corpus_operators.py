@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from clicklake.llm.byte_pairs import encode_and_decode
 from clicklake.llm.decontamination import find_contamination, tiles
 from clicklake.llm.language import fit_language_field, identify_language
-from clicklake.llm.neighbours import nearest_neighbours
+from clicklake.llm.neighbours import likely_moves, nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
 from clicklake.llm.repeated_strings import remove_repeated_strings
 from clicklake.llm import repeated_strings, similarity_join
@@ -201,6 +202,33 @@ def test_neighbours_reach_the_recall(spark):
     assert found.vec_id.max() < 4000 and len(found) == 400 and hits >= 360
 
 
+def test_vectors_of_unusual_length_find_their_neighbours(spark):
+    random = np.random.default_rng(6)
+    points = random.normal(size=(12_000, 16))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    points[:2000:100] *= 20
+    points[777] = points[778]  # a tie
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0 or vec_id = 5")).toPandas()
+    hits = {}
+    for query, group in found.groupby("query_id"):
+        distance = np.sqrt(((points - points[query]) ** 2).sum(axis=1))
+        distance[query] = np.inf
+        assert sorted(group["rank"]) == list(range(1, 11))
+        hits[query] = len(set(np.argsort(distance, kind="stable")[:10]) & set(group.vec_id))
+    assert len(hits) == 121 and sum(hits.values()) >= 1089
+    assert [hits[q] for q in range(0, 2000, 100)] == [10] * 20
+
+
+def test_the_likeliest_buckets_come_first():
+    inside = np.random.default_rng(2).random((7, 5))
+    ways = likely_moves(inside, 40)
+    every = np.array(list(product((-1, 0, 1), repeat=5)))
+    cost = lambda row, moves: np.where(moves == 1, (1 - row) ** 2, np.where(moves == -1, row**2, 0)).sum(axis=1)
+    for row, found in zip(inside, ways, strict=True):
+        assert len(np.unique(found, axis=0)) == 40 and np.allclose(cost(row, found), np.sort(cost(row, every))[:40])
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     call = lambda i, name, arguments: {"id": i, "name": name, "arguments": arguments}
     rows = [
