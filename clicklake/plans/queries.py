@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clicklake.contract import WIDE_DEFAULTS
 from clicklake.operators import cleaning as c
 from clicklake.operators import commerce as cm
-from clicklake.operators import cube, funnel
+from clicklake.operators import credit, cube, funnel
 from clicklake.operators import identities as ids
 from clicklake.operators import journeys as j
 from clicklake.operators import metrics as m
@@ -30,7 +30,7 @@ from clicklake.operators import suggestions
 from clicklake.operators import validation as v
 from clicklake.plans import reports
 from clicklake.plans import daily_kpis as kpis
-from clicklake.plans import landing, replay
+from clicklake.plans import landing, replay, shop_model
 from clicklake.plans.landing import run_landing_gate, write_routed
 from clicklake.streaming import bounded
 from clicklake.streaming import jobs as st
@@ -360,6 +360,11 @@ def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.purchase_attribution(_current(spark, data_dir), t.transactions(spark, data_dir), _timed(spark, data_dir))
 
 
+def channel_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traffic sources brought the buyers, by first, last and all visits."""
+    return credit.channel_credit(p.clean_page_views(_events(spark, data_dir)), purchase_attribution(spark, data_dir))
+
+
 def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cm.abandoned_carts(_clean(spark, data_dir), _current(spark, data_dir), t.transactions(spark, data_dir))
 
@@ -478,6 +483,12 @@ def write_event_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.read_event_lake(spark, lake)
 
 
+def build_shop_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's entities as stored tables, and whether their links hold."""
+    return shop_model.build_shop_model(_clean(spark, data_dir), p.clean_page_views(_events(spark, data_dir)), _current(spark, data_dir),
+                                       t.products(spark, data_dir), work_folder(spark, "shop_model"))
+
+
 def write_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     base = work_folder(spark, "metric_tables")
     _clean(spark, data_dir).write.parquet(f"{base}/_clean_events")

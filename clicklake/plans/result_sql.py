@@ -530,3 +530,26 @@ SELECT array_to_string(list_filter([CASE WHEN grouping(month) = 0 THEN 'month' E
                                    lambda x: x IS NOT NULL), ',') AS grouped_by,
        month, device_type, country, referrer, count(*) AS views, count(DISTINCT user_id) AS users
 FROM v GROUP BY CUBE (month, device_type, country, referrer)"""
+
+CHANNEL_CREDIT = f"""WITH {_CLEAN_PV_CTE}, b AS ({PURCHASE_ATTRIBUTION}),
+o AS (SELECT user_id, session_id, timestamp AS start, referrer,
+             row_number() OVER (PARTITION BY user_id, session_id ORDER BY timestamp, page_url, referrer ASC NULLS FIRST) AS rn
+      FROM cpv WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND timestamp IS NOT NULL),
+j AS (SELECT b.transaction_id, o.referrer, row_number() OVER w AS place, count(*) OVER (PARTITION BY b.transaction_id) AS visits
+      FROM b LEFT JOIN o ON o.rn = 1 AND o.user_id = b.user_id AND o.start <= b.purchase_time AND o.start >= b.purchase_time - INTERVAL 720 HOUR
+      WINDOW w AS (PARTITION BY b.transaction_id ORDER BY o.start, o.session_id))
+SELECT referrer, count(*) FILTER (WHERE place = 1) AS first_credit, count(*) FILTER (WHERE place = visits) AS last_credit,
+       sum(1 / visits) AS shared_credit FROM j GROUP BY referrer"""
+
+SHOP_MODEL_LINKS = f"""WITH {CLEAN_EVENTS_CTE}, {_STATUS_CTE}, s AS ({SESSION_SUMMARY}),
+k AS (SELECT 'sessions' AS entity, 'user_id' AS foreign_key, 'users' AS parent, user_id AS key FROM s
+      UNION ALL SELECT 'transactions', 'user_id', 'users', user_id FROM current
+      UNION ALL SELECT 'events', 'user_id', 'users', user_id FROM clean_events
+      UNION ALL SELECT 'transactions', 'product_id', 'products', product_id FROM current
+      UNION ALL SELECT 'events', 'product_id', 'products', product_id FROM clean_events
+      UNION ALL SELECT 'events', 'session_id', 'sessions', session_id FROM clean_events),
+p AS (SELECT DISTINCT 'users' AS parent, user_id AS key FROM clean_events UNION SELECT 'products', product_id FROM products
+      UNION SELECT 'sessions', session_id FROM clean_events)
+SELECT entity, foreign_key, parent, count(*) AS row_count, count(*) FILTER (WHERE k.key IS NULL) AS missing,
+       count(*) FILTER (WHERE k.key IS NOT NULL AND p.key IS NULL) AS orphans
+FROM k LEFT JOIN p USING (parent, key) GROUP BY ALL"""
