@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicklake.operators.commerce import user_profiles
 from clicklake.operators.metrics import session_summary
+from clicklake.session import ensure_checkpoint_dir
 
 #: Foreign keys: (entity, column, parent).  A parent's key has the same name.
 LINKS = (("sessions", "user_id", "users"), ("transactions", "user_id", "users"), ("events", "user_id", "users"),
@@ -51,7 +52,9 @@ def build_shop_model(events: DataFrame, page_views: DataFrame, transactions: Dat
     dated = events.withColumns({part: getattr(F, of)("timestamp") for part, of in zip(parts, ("year", "month", "dayofmonth"))})
     # Few files a folder: small ones share a task, a busy day is split by size.
     dated.hint("rebalance", *parts).write.partitionBy(*parts).parquet(f"{out}/events")
-    stored = spark.read.schema(dated.schema).parquet(f"{out}/events")
+    # The folders are opened once; the other entities need few columns.
+    ensure_checkpoint_dir(spark)
+    stored = spark.read.schema(dated.schema).parquet(f"{out}/events").select("user_id", "session_id", "product_id", "timestamp", "event_type").checkpoint()
     entities = {"users": user_profiles(page_views, stored), "products": products, "sessions": session_summary(stored), "transactions": transactions}
     for name, entity in entities.items():
         entity.write.parquet(f"{out}/{name}")
