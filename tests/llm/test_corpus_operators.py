@@ -85,6 +85,16 @@ def test_a_common_passage_brings_no_other_texts_together(spark, monkeypatch):
     assert {i: r.component_id for i, r in by_id(near_duplicates(some)).items()} == {i: i // 2 * 2 if i < 20 else i for i in range(60)}
 
 
+def test_vector_search_broadcasts_no_table(spark, tmp_path):
+    # Equal vectors make files far smaller than their rows; the far ones meet all others.
+    rows = [(i, [float(i % 5), 1.0] if i % 100 else [1000.0 * (i + 1), 1.0]) for i in range(2000)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "vectors"))
+    table = spark.read.parquet(str(tmp_path / "vectors"))
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"))
+    assert found.count() == 200
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_passages_equal_brute_force(docs):
     first = {}
     for i, t in TEXTS.items():
