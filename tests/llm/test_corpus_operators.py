@@ -73,6 +73,13 @@ def test_rows_without_an_id_found_no_group(spark):
     assert Counter((r.doc_id, r.component_id) for r in found) == {(None, None): 1, (None, 3): 1, (3, 3): 2, (7, 3): 1}
 
 
+def test_an_id_with_two_texts_keeps_the_links_of_both(spark):
+    one, other = (" ".join(f"{name}{i}" for i in range(80)) for name in ("one", "other"))
+    rows = [(5, one), (5, other), (7, one + " more"), (8, other + " more"), (9, "something else")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 4, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 def test_a_common_passage_brings_no_other_texts_together(spark, monkeypatch):
     common = " ".join(f"common{i}" for i in range(60))
     texts = [(i, " ".join([common, *(f"own{i // 2 if i < 20 else i}x{k}" for k in range(100)), f"end{i}"])) for i in range(3000)]
