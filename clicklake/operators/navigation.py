@@ -35,6 +35,12 @@ def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_t
     alike, so it only scales the fixed point: the steps leave it out, and the
     ranks are scaled to sum to 1 at the end.
 
+    Groups of pages that visitors hardly leave settle slowest: there a step
+    removes little more than 1 - ``damping`` of what is missing.  So the first
+    step of a block goes as far as all such steps would together.  Where that
+    doesn't help, and near the end, blocks are of plain steps only, and only
+    such a block can end the iteration.
+
     Every ``steps_per_checkpoint`` steps the ranks are written as a checkpoint,
     cutting lineage.  Iteration stops when no rank moves by ``rel_tol`` of the
     smallest possible rank over one block of steps; ranks that still move
@@ -45,19 +51,25 @@ def navigation_page_rank(transitions: DataFrame, damping: float = DAMPING, rel_t
     nodes = (transitions.select(F.col("from_page").alias("page"))
              .union(transitions.select("to_page")).distinct().checkpoint())
     ranks = previous = nodes.withColumn("rank", F.lit(1.0))
+    leap, last_moved = True, float("inf")
     for step in range(1, max_iter + 1):
         inflow = (ranks.join(edges, ranks["page"] == edges["src"])
                   .groupBy(F.col("dst").alias("page")).agg(F.sum(F.col("rank") * F.col("w")).alias("_inflow")))
-        ranks = (nodes.join(inflow, "page", "left")
-                 .select("page", (1 + damping * F.coalesce("_inflow", F.lit(0.0))).alias("rank")))
+        rank = 1 + damping * F.coalesce("_inflow", F.lit(0.0))
+        if leap and (step - 1) % steps_per_checkpoint == 0:
+            ranks = ranks.join(inflow, "page", "left").select("page", (rank + (rank - F.col("rank")) * damping / (1 - damping)).alias("rank"))
+        else:
+            ranks = nodes.join(inflow, "page", "left").select("page", rank.alias("rank"))
         if step % steps_per_checkpoint == 0:
             ranks = ranks.checkpoint()
             moved = (ranks.join(previous.withColumnRenamed("rank", "_before"), "page")
                      .agg(F.max(F.abs(F.col("rank") - F.col("_before")))).first()[0])
-            if moved is None or moved < rel_tol:
+            if moved is None or (moved < rel_tol and not leap):
                 total = ranks.agg(F.sum("rank")).scalar()
                 return ranks.select(F.col("page").alias("page_url"), (F.col("rank") / total).alias("rank"))
             previous = ranks
+            leap = leap and 10 * rel_tol < moved < last_moved * damping**steps_per_checkpoint
+            last_moved = moved
     raise ArithmeticError(f"page ranks still move after {max_iter} steps")
 
 

@@ -252,3 +252,20 @@ def test_page_rank_that_does_not_settle_is_an_error(spark):
     with pytest.raises(ArithmeticError):
         nav.navigation_page_rank(moves, max_iter=1)
     assert nav.navigation_page_rank(moves.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("moves", [
+    # Pages that visitors never leave, beside a way through and pages in turn.
+    [("a", "a", 3), ("b", "b", 1), ("c", "b", 1), ("c", "d", 2), ("d", "e", 1), ("f", "g", 1), ("g", "f", 1), ("g", "g", 9)],
+    # Visitors go back and forth, so ranks swing from step to step.
+    [("a", "b", 9), ("b", "a", 9), ("b", "c", 1), ("c", "a", 1), ("d", "a", 1), ("e", "d", 1)],
+])
+def test_page_rank_settles_soon_where_visitors_stay(spark, moves):
+    pages = sorted({page for move in moves for page in move[:2]})
+    flow = np.zeros((len(pages), len(pages)))
+    for src, dst, n in moves:
+        flow[pages.index(dst), pages.index(src)] = n / sum(m[2] for m in moves if m[0] == src)
+    exact = np.linalg.solve(np.eye(len(pages)) - 0.85 * flow, np.ones(len(pages)))
+    ranks = nav.navigation_page_rank(spark.createDataFrame(moves, "from_page string, to_page string, transitions long"), max_iter=80)
+    got = {r.page_url: r.rank for r in ranks.collect()}
+    assert [got[page] for page in pages] == pytest.approx(exact / exact.sum(), rel=1e-5)
