@@ -175,6 +175,15 @@ def test_metric_export_replaces_only_written_dates(spark):
     assert sorted(r.k for r in spark.read.parquet(f"{base}/t").collect()) == ["a", "c"]
 
 
+def test_metric_export_writes_one_file_a_date(spark, tmp_path):
+    from clicklake.sources.metric_tables import write_metric_tables
+    days = spark.range(0, 600, 1, 6).select("id", F.date_add(F.lit(dt.date(2021, 1, 1)), (F.col("id") % 5).cast("int")).alias("event_date"))
+    counts = write_metric_tables({"t": days}, str(tmp_path), dt.date(2022, 1, 1)).collect()
+    assert sorted(r.rows for r in counts) == [120] * 5
+    assert len(list((tmp_path / "t").glob("event_date=*/part-*"))) == 5
+    assert spark.read.parquet(str(tmp_path / "t")).distinct().count() == 600
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_metrics_ignore_partitioning(spark, parts):
     events = _sample(spark, "odd").repartition(parts)
