@@ -198,8 +198,11 @@ def stream_clean_to_lake(files: DataFrame, lake: str, quarantine: str, checkpoin
     source = spark.readStream.schema(checked.schema).parquet(stored)
     record = F.to_json(F.struct(*[F.col(c) for c in LAKE_FIELDS]))
     routes = ["year", "month", "day", "event_type"]
+    # Lines of one folder come together, so that a batch adds one file to it
+    # and not one for each task; adaptive execution splits what is large.
+    lines = accepted_events(source).select(record.alias("value"), *routes).hint("rebalance", *routes)
     return [check,
-            _append(accepted_events(source).select(record.alias("value"), *routes), "text", lake, f"{checkpoint}/lake", once, *routes),
+            _append(lines, "text", lake, f"{checkpoint}/lake", once, *routes),
             _append(v.route_validated(source.where(~F.col("valid"))), "parquet", quarantine, f"{checkpoint}/quarantine", once)]
 
 

@@ -1,8 +1,10 @@
 """Readers, writers and streaming jobs: brute-force parsing, round trips,
 and streams run in several batches with a restart in the middle."""
 
+import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +187,16 @@ def test_stream_clean_to_lake(spark):
     assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
     rejected = {f.file_key for f in landed.collect() if brute_force_verdict(f.body)[0] is not None}
     assert {r.original_key for r in spark.read.parquet(f"{work}/q").collect()} == rejected
+
+
+def test_lake_stream_adds_one_file_to_a_folder(spark):
+    """Rows made up for the test: many landed files with events of one day."""
+    line = '{{"event_type": "search", "user_id": "u{0}", "session_id": "s{0}", "timestamp": "2024-05-01T10:00:00Z", "query": "tea", "results_count": 1}}'
+    rows = [(f"raw/{i}.json", len(line), dt.datetime(2024, 5, 1), line.format(i)) for i in range(40)]
+    folder, work = _folder() + "/landing", _folder()
+    landed = spark.createDataFrame(rows, "file_key string, size_bytes long, landed_at timestamp, body string")
+    landed.repartition(8).write.parquet(folder)
+    st.await_all(st.stream_clean_to_lake(st.folder_stream(spark, folder, landed.schema), f"{work}/lake", f"{work}/q", f"{work}/ck"))
+    lake = st.read_lake_events(spark, f"{work}/lake")
+    assert lake.select("file_key").distinct().count() == 40
+    assert len(list(Path(f"{work}/lake").rglob("part-*"))) == 1
