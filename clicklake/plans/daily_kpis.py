@@ -21,6 +21,23 @@ def _replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def daily_figures(stored: DataFrame) -> DataFrame:
+    """The figures of each day from its stored events.
+
+    Users and sessions are each reduced to one row a day before they are
+    counted: a task holds the distinct ids of its part, not every event once
+    for each figure."""
+    filed = F.when(F.col("file_date") != NO_FILE_DATE, F.col("file_date")).cast("date")
+    users = (stored.groupBy("event_date", "user_id")
+             .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "page_view").alias("page_views"),
+                  F.max(filed).alias("refreshed_by"))
+             .groupBy("event_date")
+             .agg(F.sum("events").alias("events"), F.sum("page_views").alias("page_views"), F.count("user_id").alias("users"),
+                  F.max("refreshed_by").alias("refreshed_by")))
+    sessions = stored.select("event_date", "session_id").distinct().groupBy("event_date").agg(F.count("session_id").alias("sessions"))
+    return users.join(sessions, "event_date").select("event_date", "events", "page_views", "users", "sessions", "refreshed_by")
+
+
 def refresh_daily_kpis(events: DataFrame, store: str) -> DataFrame:
     """Bring the figures in ``store`` up to date with all ``events`` of one or
     more file dates; returns the figures of every day.
@@ -37,10 +54,7 @@ def refresh_daily_kpis(events: DataFrame, store: str) -> DataFrame:
     _replace_partitions(new, f"{store}/events", "event_date", "file_date")
     types = "event_type string, user_id string, session_id string, event_date string, file_date string"
     stored = spark.read.schema(types).parquet(f"{store}/events")
-    days = (stored.join(new.select("event_date").distinct(), "event_date", "left_semi").groupBy("event_date")
-            .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("event_type") == "page_view").alias("page_views"),
-                 F.count_distinct("user_id").alias("users"), F.count_distinct("session_id").alias("sessions"),
-                 F.max(F.when(F.col("file_date") != NO_FILE_DATE, F.col("file_date"))).cast("date").alias("refreshed_by")))
+    days = daily_figures(stored.join(new.select("event_date").distinct(), "event_date", "left_semi"))
     _replace_partitions(days, f"{store}/days", "event_date")
     columns = "events long, page_views long, users long, sessions long, refreshed_by date, event_date date"
     return (spark.read.schema(columns).parquet(f"{store}/days")

@@ -5,7 +5,7 @@ import datetime as dt
 import json
 
 from clicklake.operators import journeys as j
-from clicklake.plans.daily_kpis import refresh_daily_kpis
+from clicklake.plans.daily_kpis import daily_figures, refresh_daily_kpis
 from clicklake.plans.landing import landing_to_report, run_landing_to_report
 from clicklake.session import ensure_checkpoint_dir
 
@@ -54,6 +54,16 @@ def test_repeated_file_dates_change_no_daily_figure(spark, tmp_path):
     assert sorted(day.iterdir()) == before  # a day that no new file touches stays as it is
 
 
+def test_daily_figures_hold_no_event_several_times(spark):
+    events = spark.createDataFrame([("d", "none", "page_view", "u", "a"), ("d", "2024-05-02", "click", "u", None), ("d", "2024-05-01", None, None, "b"),
+                                    ("e", "none", "click", None, None)],
+                                   "event_date string, file_date string, event_type string, user_id string, session_id string")
+    figures = daily_figures(events)
+    assert sorted(map(tuple, figures.collect())) == [("d", 3, 1, 1, 2, dt.date(2024, 5, 2)), ("e", 1, 0, 0, 0, None)]
+    plan = figures._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan and "SortAggregate" not in plan
+
+
 def view(session, url, **more):
     return json.dumps({"event_type": "page_view", "user_id": "u", "session_id": session, "timestamp": "2024-05-01T10:00:00Z",
                        "page_url": url, "page_type": "home", "time_on_page_seconds": 5, "referrer": "direct",
