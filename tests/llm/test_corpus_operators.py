@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -92,6 +93,16 @@ def test_a_common_passage_brings_no_other_texts_together(spark, monkeypatch):
     assert {i: r.component_id for i, r in by_id(near_duplicates(some)).items()} == {i: i // 2 * 2 if i < 20 else i for i in range(60)}
 
 
+def test_a_passage_is_common_whichever_texts_hold_it(spark):
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [(i, " ".join([common, *(f"own{i}x{k}" for k in range(100))])) for i in range(1500)]
+    # Without one text in sixteen, by hash: a count over those alone would miss the passage.
+    table = spark.createDataFrame(texts, "doc_id long, text string").where("pmod(xxhash64(text), 16) != 0").repartition(8)
+    sets = similarity_join.describe_sets(table, 5, 80)
+    passage = similarity_join.shingle_sets(pa.array([common]), 5)[0].view(np.int64).tolist()
+    assert sets.select(F.explode("prefix").alias("token")).where(F.col("token").isin(passage)).count() == 0
+
+
 def test_vector_search_broadcasts_no_table(spark, tmp_path):
     # Equal vectors make files far smaller than their rows; the far ones meet all others.
     rows = [(i, [float(i % 5), 1.0] if i % 100 else [1000.0 * (i + 1), 1.0]) for i in range(2000)]
