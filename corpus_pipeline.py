@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklake.llm.byte_pairs import encode_and_decode
 from clicklake.llm.decontamination import find_contamination
+from clicklake.llm.id_maps import split_by_id
 from clicklake.llm.queries import table, tokenizer_file
 from clicklake.llm.repeated_passages import remove_repeated_passages
 from clicklake.llm.similarity_join import near_duplicates
@@ -29,10 +30,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     """Keep one document, that of smallest id, of each group of near copies.
     Rows that share an id stay if their texts differ; rows without one stay."""
     groups = near_duplicates(docs).checkpoint()
-    docs = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    copies = groups.where("doc_id != component_id").select("doc_id")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    # Documents that are no copies and have an id of their own stay as they are, and where they are.
+    judged, others = split_by_id(docs, copies.union(repeated))
+    kept = judged.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return others.unionByName(kept.select(docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

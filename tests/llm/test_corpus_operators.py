@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from clicklake.llm.byte_pairs import encode_and_decode
+from clicklake.llm.components import connected_components
 from clicklake.llm.decontamination import find_contamination, tiles
+from clicklake.llm.id_maps import split_by_id
 from clicklake.llm.language import fit_language_field, identify_language
 from clicklake.llm.neighbours import likely_moves, nearest_neighbours
 from clicklake.llm.repeated_passages import remove_repeated_passages
@@ -103,6 +106,50 @@ def test_a_passage_is_common_whichever_texts_hold_it(spark):
     assert sets.select(F.explode("prefix").alias("token")).where(F.col("token").isin(passage)).count() == 0
 
 
+def test_components_stay_whole_when_links_differ_each_time_they_are_read(spark):
+    def stars(batches):
+        for batch in batches:
+            for group in batch["id"].to_pylist():
+                centre = group * 10 + int.from_bytes(os.urandom(4), "big") % 10
+                yield pa.record_batch({"a": pa.array([centre] * 10), "b": pa.array(range(group * 10, group * 10 + 10), pa.int64())})
+
+    found = connected_components(spark.range(50).mapInArrow(stars, "a long, b long"))
+    assert sorted((r.node, r.root) for r in found.collect()) == [(i, i // 10 * 10) for i in range(500)]
+
+
+def test_rows_are_split_by_id(spark):
+    rows = spark.range(-5000, 5000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    rows = rows.union(rows.where("doc_id < 0")).union(spark.createDataFrame([(None, "no id")], "doc_id long, text string"))
+    ids = spark.createDataFrame([(i,) for i in [*range(-5000, 5000, 10), 0, 70_000, None]], "doc_id long")
+    found, rest = split_by_id(rows, ids)
+    assert found.columns == rest.columns == rows.columns
+    found, rest = ([r.doc_id for r in part.collect()] for part in (found, rest))
+    assert Counter(found + rest) == Counter(r.doc_id for r in rows.collect())
+    assert not {i for i in rest if i is not None and i % 10 == 0} and None in rest
+    assert 1500 <= len(found) < 1520
+    assert [part.count() for part in split_by_id(rows, ids.limit(0))] == [0, 15_001]
+
+
+def test_only_documents_with_copies_move_when_copies_are_dropped(spark, monkeypatch):
+    texts = [(i, " ".join(f"own{i}x{k}" for k in range(40))) for i in range(300)]
+    copy, other = texts[7][1], "another text of an id that has two"
+    rows = [*texts, (400, copy), (401, copy + " more"), (5, other), (5, other), (None, "a text without an id"), (None, "a text without an id")]
+    table = spark.createDataFrame([(*r, "extra") for r in rows], "doc_id long, text string, source string")
+    moved = []
+
+    def split(docs, ids):
+        parts = split_by_id(docs, ids)
+        moved.append(parts[0].count())
+        return parts
+
+    for module in (corpus_pipeline, similarity_join):
+        monkeypatch.setattr(module, "split_by_id", split)
+    kept = corpus_pipeline.without_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([*texts, (5, other), *rows[-2:]])
+    assert len(moved) == 2 and max(moved) <= 6
+
+
 def test_vector_search_broadcasts_no_table(spark, tmp_path):
     # Equal vectors make files far smaller than their rows; the far ones meet all others.
     rows = [(i, [float(i % 5), 1.0] if i % 100 else [1000.0 * (i + 1), 1.0]) for i in range(2000)]
